@@ -9,7 +9,7 @@ keep their values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.clock import epoch_ntz, ntz_micros
@@ -49,32 +49,50 @@ def epoch_ms_text_to_wall(ms_text: Column) -> Column:
     return F.when(in_range, F.timestamp_add("SECOND", seconds.cast("bigint"), epoch_ntz()))
 
 
-def decode_value(value: Column) -> list[Column]:
-    """Decode a message payload into the bar columns plus ``corrupt``.
+def parse_message(value: Column) -> Column:
+    """An array holding the parsed message struct, for ``inline``.
+
+    Parsing through a generator makes it happen once per record: Catalyst
+    does not push filters below a generator, whereas it would copy a parse in
+    a projection into every filter that uses one of its fields.
+    """
+    return F.array(F.from_json(utf8_text(value), _PARSE_SCHEMA, _PARSE_OPTIONS))
+
+
+def decoded_fields(value: Column) -> list[Column]:
+    """Bar columns plus ``corrupt`` from the parsed fields that ``inline(parse_message(...))`` yields.
 
     ``corrupt`` is true when a measure or ``Symbol`` has the wrong JSON type,
     or when the text is not a JSON object; a null or empty payload gives all
     fields null and ``corrupt`` false.
     """
-    parsed = F.from_json(utf8_text(value), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    sym = parsed.getField("Symbol")
+    sym = F.col("Symbol")
     sym_type = F.schema_of_variant(sym)
     symbol_is_text = sym_type == F.lit("STRING")
     symbol_wrong_type = sym.isNotNull() & ~symbol_is_text & (sym_type != F.lit("VOID"))
     present = value.isNotNull() & (F.length(value) > 0)
-    corrupt = present & (parsed.getField("_corrupt").isNotNull() | F.coalesce(symbol_wrong_type, F.lit(False)))
+    corrupt = present & (F.col("_corrupt").isNotNull() | F.coalesce(symbol_wrong_type, F.lit(False)))
     return [
-        epoch_ms_text_to_wall(parsed.getField("Date")).alias("date"),
+        epoch_ms_text_to_wall(F.col("Date")).alias("date"),
         F.when(symbol_is_text, F.variant_get(sym, "$", "string")).alias("symbol"),
-        parsed.getField("Close").alias("close"),
-        parsed.getField("High").alias("high"),
-        parsed.getField("Low").alias("low"),
-        parsed.getField("Open").alias("open"),
-        parsed.getField("Volume").alias("volume"),
+        F.col("Close").alias("close"),
+        F.col("High").alias("high"),
+        F.col("Low").alias("low"),
+        F.col("Open").alias("open"),
+        F.col("Volume").alias("volume"),
         F.coalesce(corrupt, F.lit(False)).alias("corrupt"),
     ]
 
 
+def decode_frame(df: DataFrame, value: str = "value", keep=()) -> DataFrame:
+    """``keep`` columns and the decoded bar fields of each row's message payload.
+
+    The payload column stays available as ``value`` when it is kept.
+    """
+    parsed = df.select(*keep, *([] if value in keep else [value]), F.inline_outer(parse_message(F.col(value))))
+    return parsed.select(*keep, *decoded_fields(F.col(value)))
+
+
 def reject_reason(value: Column, corrupt: Column, date: Column, symbol: Column) -> Column:
     """Why a decoded record is rejected, or null when it is a valid bar."""
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))

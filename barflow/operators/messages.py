@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow import settings
-from barflow.functions.codec import decode_value, reject_reason, utf8_text
+from barflow.functions.codec import decode_frame, reject_reason, utf8_text
 
 RECORD_META = ("kafka_partition", "kafka_offset", "kafka_ts")
 BAR_COLUMNS = ("date", "symbol") + settings.BAR_FIELDS
@@ -17,7 +17,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
     Nothing is filtered; the symbol is kept exactly as sent.
     """
-    return records.select(*RECORD_META, *decode_value(F.col("value")))
+    return decode_frame(records, "value", RECORD_META)
 
 
 def judge_messages(records: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def judge_messages(records: DataFrame) -> DataFrame:
 
     The payload is kept as ``value`` so that rejects can be quarantined with it.
     """
-    decoded = records.select(*RECORD_META, "value", *decode_value(F.col("value")))
+    decoded = decode_frame(records, "value", (*RECORD_META, "value"))
     return decoded.withColumn("reason", reject_reason(F.col("value"), F.col("corrupt"), F.col("date"),
                                                       F.col("symbol")))
 

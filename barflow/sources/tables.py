@@ -41,8 +41,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     return df.select(*columns) if columns else df
 
 
+def spread_small_scan(df: DataFrame, keys) -> DataFrame:
+    """Hash-spread a batch scan over the cores when it yields fewer partitions than there are cores.
+
+    A small table in one unsplittable Parquet row group is read by a single
+    task; its JSON would then be parsed by one core.  A large table already
+    yields a split per row group and is left alone, so no raw payload is
+    ever shuffled at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def feed_records(spark, data_dir, columns=("kafka_partition", "kafka_offset", "kafka_ts", "value")):
-    return read_table(spark, data_dir, "feed_records", columns)
+    """The landed topic, spread over the cores before its payloads are parsed."""
+    df = read_table(spark, data_dir, "feed_records", columns)
+    keys = [c for c in ("kafka_partition", "kafka_offset") if c in columns] or list(columns)
+    return spread_small_scan(df, keys)
 
 
 def vendor_frames(spark, data_dir):
