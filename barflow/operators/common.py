@@ -50,8 +50,12 @@ def sequence_positions(df: DataFrame, keys: Sequence[str], chunk: Column, order:
     increases with ``order`` (a day, say), a running sum over those counts
     gives each chunk's first position, and a window over (key, chunk) numbers
     the rows inside it.  Only the per-chunk counts are ever grouped by key
-    alone.
+    alone.  A batch input is checkpointed first (a reliable checkpoint in
+    the shared checkpoint folder), so the rows are computed once although
+    they are read twice.
     """
+    if not df.isStreaming:
+        df = df.checkpoint()
     chunked = df.withColumn("_chunk", chunk)
     counts = chunked.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
