@@ -123,7 +123,7 @@ def replay_ticks(bars: DataFrame) -> DataFrame:
     generated in parallel rather than by one task.
     """
     span = bars.agg(F.min(F.to_date("date")).alias("_first"), F.max(F.to_date("date")).alias("_last"))
-    days = span.select(F.explode(F.sequence("_first", "_last")).alias("_day"))
+    days = span.select(F.explode(F.sequence("_first", "_last")).alias("_day")).repartition("_day")
     return days.select(F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("_m"), "_day") \
         .select(at_minute_of_day(F.col("_day"), 0).alias("_midnight"), "_m") \
         .select(add_minutes(F.col("_midnight"), F.col("_m")).alias("tick"))

@@ -101,11 +101,15 @@ def minute_feed_stream(runs: DataFrame, quotes: DataFrame) -> DataFrame:
 
     Run ids seen before are held in the deduplication state, so a copy of a
     run arriving in a later batch emits nothing.  The static quotes are
-    joined on the target minute.
+    joined on the target minute; when they carry a ``day`` partition column
+    the join also matches it, so a micro-batch reads only its days.
     """
     gated = session_gate(runs).where("passes")
-    return (gated.join(quotes.select(*QUOTE_COLUMNS), F.col("target") == F.col("date"))
-            .select("run_id", "tick", *QUOTE_COLUMNS))
+    cond = F.col("target") == F.col("date")
+    if "day" in quotes.columns:
+        gated = gated.withColumn("_target_day", F.to_date("target"))
+        cond = cond & (F.col("_target_day") == F.col("day"))
+    return gated.join(quotes, cond).select("run_id", "tick", *QUOTE_COLUMNS)
 
 
 # watermarked dates -----------------------------------------------------------
