@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow import settings
@@ -19,11 +19,17 @@ def feed_latency(valid: DataFrame, tz: str = settings.EXCHANGE_TZ) -> DataFrame:
 
 
 def late_records(latency: DataFrame, threshold_s: float = settings.LATE_THRESHOLD_S) -> DataFrame:
-    """Records later than the threshold; ``first_seen`` marks the first valid record of its bar key."""
+    """Records later than the threshold; ``first_seen`` marks the first valid record of its bar key.
+
+    The first record per key is found by an aggregate, which combines copies
+    before the shuffle, and joined back to the late records only; a key
+    with very many copies is split by adaptive skew-join handling rather
+    than landing whole in one window.
+    """
     order = F.struct(*[F.col(c) for c in settings.FEED_ORDER])
-    w = Window.partitionBy("date", "symbol")
-    with_first = latency.withColumn("_order", order).withColumn("_first", F.min("_order").over(w))
-    return with_first.where(F.col("latency_s") > threshold_s).select(
+    firsts = latency.groupBy("date", "symbol").agg(F.min(order).alias("_first"))
+    late = latency.where(F.col("latency_s") > threshold_s).withColumn("_order", order)
+    return late.join(firsts, ["date", "symbol"]).select(
         "kafka_partition", "kafka_offset", "date", "symbol", "latency_s",
         (F.col("_order") == F.col("_first")).alias("first_seen"))
 

@@ -19,7 +19,7 @@ from barflow.sources.tables import SCHEDULE_TICK_SCHEMA, StreamSource, feed_stre
 from barflow.streaming import monitors
 from barflow.streaming.load import (WarehouseLayout, WarehouseLoad, date_keyed_table, deduplicated_dates,
                                     keyed_date_batch)
-from barflow.streaming.sinks import Trigger, await_all, start_file_append, start_keyed
+from barflow.streaming.sinks import Trigger, await_all, start_batches, start_file_append, start_keyed
 
 RECORD_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts", "topic", "value")
 
@@ -72,8 +72,10 @@ def _run_keyed_monitor(spark, updates: DataFrame, table, prepare, name: str, roo
 def stream_hourly_bars(spark, data_dir):
     root = new_run_folder(spark, "hourly-bars")
     table = monitors.versioned_table(f"{root}/hourly", ["symbol", "bucket_start"], monitors.HOURLY_VALUES)
-    updates = monitors.hourly_bar_updates(feed_stream_source(data_dir).read(spark))
-    _run_keyed_monitor(spark, updates, table, monitors.hourly_rows, "hourly_bars", root)
+    minutes = monitors.minute_table(f"{root}/minutes")
+    updates = monitors.minute_winner_updates(feed_stream_source(data_dir).read(spark))
+    await_all([start_batches(updates, f"{root}/checkpoint", Trigger(), "hourly_bars",
+                             monitors.hourly_refresher(minutes, table), "update")])
     return table.read(spark)
 
 

@@ -91,21 +91,24 @@ class KeyedTable:
         snaps = _read_or_none(spark, self.snapshot_path)
         if snaps is not None:
             upto = snaps.agg(F.max("upto")).first()[0]
-            parts.append(snaps.where(F.col("upto") == upto).drop("upto", *self.partition_by))
+            parts.append(snaps.where(F.col("upto") == upto).drop("upto"))
         log = _read_or_none(spark, self.log_path)
         if log is not None:
-            parts.append(log.where(F.col("batch_id") > upto).drop("batch_id", *self.partition_by))
+            parts.append(log.where(F.col("batch_id") > upto).drop("batch_id"))
         if not parts:
             return None
         out = parts[0]
         for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(p, allowMissingColumns=True)
         return out
 
-    def read(self, spark: SparkSession, with_order: bool = False) -> DataFrame:
+    def read(self, spark: SparkSession, with_order: bool = False, where=None) -> DataFrame:
+        """Latest row per key.  ``where`` filters the change rows first; on a partition column it prunes the log."""
         rows = self.changes(spark)
         if rows is None:
             raise FileNotFoundError(self.path)
+        if where is not None:
+            rows = rows.where(where)
         extra = [c for c in self.order if c not in self.keys]
         latest = latest_by(rows, list(self.keys), list(self.order), [*self.values, *extra])
         return latest if with_order else latest.select(*self.keys, *self.values)

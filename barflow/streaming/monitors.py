@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow import settings
 from barflow.functions.clock import as_event_time, floor_minutes
+from barflow.operators.bars import bars_at_interval
 from barflow.operators.facts import calendar_rows
 from barflow.operators.feed import QUOTE_COLUMNS, session_gate
 from barflow.operators.messages import judge_messages, valid_bars
@@ -26,41 +27,45 @@ def versioned_table(path: str, keys, values) -> KeyedTable:
 
 # hourly bars -----------------------------------------------------------------
 
-def _hour_versions(valid: DataFrame) -> DataFrame:
-    """Per (symbol, hour), every valid record of the hour; the state keeps them across batches."""
-    record = F.struct(F.col("date"), *[F.col(c) for c in settings.FEED_ORDER],
-                      *[F.col(c) for c in settings.BAR_FIELDS])
-    return (valid.groupBy("symbol", floor_minutes(F.col("date"), 60).alias("bucket_start"))
-            .agg(F.collect_list(record).alias("_records")))
+def minute_winner_updates(stream: DataFrame) -> DataFrame:
+    """Per (symbol, minute), the last valid record in feed order so far.
 
+    The state holds one record per bar key, and copies of a record are
+    combined before the shuffle, so no key grows with its resends.
+    """
+    best = F.max(F.struct(*[F.col(c) for c in settings.FEED_ORDER], *[F.col(c) for c in settings.BAR_FIELDS]))
+    return valid_bars(judge_messages(stream)).groupBy("symbol", "date").agg(best.alias("_w"))
 
-def _rollup_hour(records: Column) -> list[Column]:
-    """Fold one hour's records: the last record per minute wins, then OHLCV over the winners."""
-    ordered = F.array_sort(records)
-    winners = F.filter(ordered, lambda x, i: (i == F.size(ordered) - 1)
-                       | (F.try_element_at(ordered, i + 2).getField("date") != x.getField("date")))
-    with_open = F.filter(winners, lambda x: x.getField("open").isNotNull())
-    with_close = F.filter(winners, lambda x: x.getField("close").isNotNull())
-    volumes = F.filter(F.transform(winners, lambda x: x.getField("volume")), lambda v: v.isNotNull())
-    return [
-        F.try_element_at(with_open, F.lit(1)).getField("open").alias("open"),
-        F.array_max(F.transform(winners, lambda x: x.getField("high"))).alias("high"),
-        F.array_min(F.transform(winners, lambda x: x.getField("low"))).alias("low"),
-        F.try_element_at(with_close, F.lit(-1)).getField("close").alias("close"),
-        F.when(F.size(volumes) > 0, F.aggregate(volumes, F.lit(0.0), lambda acc, v: acc + v)).alias("volume"),
-        F.size(winners).cast("bigint").alias("bars"),
-    ]
 
+def minute_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["symbol", "date"], list(settings.BAR_FIELDS), [_VERSION], partition_by=["day"])
 
-def hourly_bar_updates(stream: DataFrame) -> DataFrame:
-    return _hour_versions(valid_bars(judge_messages(stream)))
 
+HOURLY_VALUES = ("open", "high", "low", "close", "volume", "bars")
 
-def hourly_rows(batch: DataFrame, batch_id: int) -> DataFrame:
-    return _versioned(batch.select("symbol", "bucket_start", *_rollup_hour(F.col("_records"))), batch_id)
 
+def hourly_refresher(minutes: KeyedTable, hourly: KeyedTable):
+    """A batch writer: store the batch's minute winners, then recompute only the hours they touch.
 
-HOURLY_VALUES = ("open", "high", "low", "close", "volume", "bars")
+    The minute table is partitioned by day, so recomputing an hour reads
+    only that day's minutes.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        winners = batch.select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in settings.BAR_FIELDS]) \
+            .withColumn("day", F.to_date("date")).withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
+        winners = winners.checkpoint()
+        minutes.write_batch(winners, batch_id)
+        touched = winners.select("symbol", floor_minutes(F.col("date"), 60).alias("bucket_start"), "day").distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        current = minutes.read(spark, where=F.col("day").isin(days))
+        current = current.join(touched.drop("day"), (current.symbol == touched.symbol) &
+                               (floor_minutes(current.date, 60) == touched.bucket_start), "left_semi")
+        rolled = bars_at_interval(current, 60).withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
+        hourly.write_batch(rolled, batch_id)
+
+    return refresh
 
 
 # latest bar ------------------------------------------------------------------

@@ -51,6 +51,14 @@ def start_keyed(df: DataFrame, table: KeyedTable, checkpoint: str, trigger: Trig
     return trigger.apply(writer).start()
 
 
+def start_batches(df: DataFrame, checkpoint: str, trigger: Trigger, name: str, writer,
+                  output_mode: str = "append") -> StreamingQuery:
+    """Hand each micro-batch and its id to ``writer``, which must be idempotent per batch id."""
+    w = (df.writeStream.outputMode(output_mode).queryName(name)
+         .option("checkpointLocation", checkpoint).foreachBatch(writer))
+    return trigger.apply(w).start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for bounded queries; the first failure stops the others and is raised."""
     try:

@@ -11,7 +11,7 @@ from barflow.operators.messages import decode_messages
 from barflow.plans import producer, streams, warehouse
 from barflow.sources.tables import FEED_RECORD_SCHEMA, StreamSource
 from barflow.streaming import monitors
-from barflow.streaming.sinks import Trigger, await_all, start_keyed
+from barflow.streaming.sinks import Trigger, await_all, start_batches
 from tests.conftest import data_dir
 from tests.sqlcheck import compare, duck
 
@@ -89,9 +89,9 @@ def test_monitors_across_batches_with_late_corrections(spark, scratch):
 
     hourly = monitors.versioned_table(os.path.join(scratch, "hourly"), ["symbol", "bucket_start"],
                                       monitors.HOURLY_VALUES)
-    await_all([start_keyed(monitors.hourly_bar_updates(source.read(spark)), hourly,
-                           os.path.join(scratch, "hourly-cp"), Trigger(), "hourly_test", monitors.hourly_rows,
-                           "update")])
+    minutes = monitors.minute_table(os.path.join(scratch, "minutes"))
+    await_all([start_batches(monitors.minute_winner_updates(source.read(spark)), os.path.join(scratch, "hourly-cp"),
+                             Trigger(), "hourly_test", monitors.hourly_refresher(minutes, hourly), "update")])
     got = {(r.symbol, r.bucket_start): (r.open, r.close, r.bars) for r in hourly.read(spark).collect()}
     assert got[("A", t10)] == (4.0, 5.0, 2)
     assert got[("A", t15)] == (3.0, 3.0, 1)
