@@ -1,4 +1,4 @@
-"""Decode feed records, judge them, and split valid bars from rejects."""
+"""Decode feed records, classify them, and split valid bars from rejects."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return decode_frame(records, "value", RECORD_META)
 
 
-def judge_messages(records: DataFrame) -> DataFrame:
+def classify_messages(records: DataFrame) -> DataFrame:
     """Decoded records with ``reason``: null for a valid bar, else why it is rejected.
 
     The payload is kept as ``value`` so that rejects can be quarantined with it.
@@ -30,16 +30,16 @@ def judge_messages(records: DataFrame) -> DataFrame:
                                                       F.col("symbol")))
 
 
-def valid_bars(judged: DataFrame) -> DataFrame:
+def valid_bars(classified: DataFrame) -> DataFrame:
     """Records that pass: not corrupt, with a date and a symbol; decoded fields and position."""
-    return judged.where(F.col("reason").isNull()).select(*RECORD_META, *BAR_COLUMNS)
+    return classified.where(F.col("reason").isNull()).select(*RECORD_META, *BAR_COLUMNS)
 
 
-def rejected_records(judged: DataFrame) -> DataFrame:
+def rejected_records(classified: DataFrame) -> DataFrame:
     """Records that fail, with the reason and the payload as text."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    return classified.where(F.col("reason").isNotNull()).select(
         *RECORD_META, "reason", utf8_text(F.col("value")).alias("raw"))
 
 
 def valid_feed(records: DataFrame) -> DataFrame:
-    return valid_bars(judge_messages(records))
+    return valid_bars(classify_messages(records))

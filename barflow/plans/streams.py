@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.messages import judge_messages, valid_bars
+from barflow.operators.messages import classify_messages, valid_bars
 from barflow.plans.producer import universe_quotes
 from barflow.session import new_run_folder
-from barflow.sources import tables
 from barflow.sources.tables import SCHEDULE_TICK_SCHEMA, StreamSource, feed_stream_source, landed_table_stream
 from barflow.streaming import monitors
 from barflow.streaming.load import (WarehouseLayout, WarehouseLoad, date_keyed_table, deduplicated_dates,
@@ -50,7 +49,7 @@ def message_stream_scan(spark, data_dir):
 def stream_date_dedup(spark, data_dir):
     """Calendar rows appended once per bar time, with deduplication state in the checkpoint."""
     root = new_run_folder(spark, "date-dedup")
-    valid = valid_bars(judge_messages(feed_stream_source(data_dir).read(spark)))
+    valid = valid_bars(classify_messages(feed_stream_source(data_dir).read(spark)))
     await_all([start_file_append(deduplicated_dates(valid), f"{root}/date_dim", f"{root}/checkpoint", Trigger(),
                                  "date_dedup")])
     return spark.read.parquet(f"{root}/date_dim")
@@ -60,8 +59,8 @@ def date_dim_upsert(spark, data_dir):
     """Calendar rows of each micro-batch written to a table keyed by datetime."""
     root = new_run_folder(spark, "date-upsert")
     table = date_keyed_table(f"{root}/date_dim")
-    judged = judge_messages(feed_stream_source(data_dir).read(spark))
-    await_all([start_keyed(judged, table, f"{root}/checkpoint", Trigger(), "date_upsert", keyed_date_batch)])
+    classified = classify_messages(feed_stream_source(data_dir).read(spark))
+    await_all([start_keyed(classified, table, f"{root}/checkpoint", Trigger(), "date_upsert", keyed_date_batch)])
     return table.read(spark)
 
 

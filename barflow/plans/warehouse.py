@@ -33,7 +33,7 @@ def decode_messages(spark, data_dir):
 
 def message_rejects(spark, data_dir):
     """Rejected records with their reason, written to a quarantine table and read back."""
-    rejects = messages.rejected_records(messages.judge_messages(_records(spark, data_dir)))
+    rejects = messages.rejected_records(messages.classify_messages(_records(spark, data_dir)))
     quarantine = BatchAppendTable(f"{new_run_folder(spark, 'quarantine')}/quarantine")
     quarantine.write_batch(rejects, 0)
     return quarantine.read(spark)

@@ -1,7 +1,7 @@
 """DuckDB statements that state what the feed and warehouse jobs return, for tests.
 
 They run over views named like the landed tables.  ``FEED_CTES`` decodes and
-judges the topic the way the Spark decoder does and defines ``judged``,
+classifies the topic the way the Spark decoder does and defines ``classified``,
 ``valid`` and ``facts`` (the keyed fact table).
 """
 
@@ -50,7 +50,7 @@ decoded AS (
       THEN make_timestamp(((ms - (((ms % 1000) + 1000) % 1000)) // 1000) * 1000000) END AS date,
     symbol, close, high, low, open, volume, corrupt
   FROM fields),
-judged AS (
+classified AS (
   SELECT *, CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
                  WHEN corrupt THEN 'corrupt'
                  WHEN date IS NULL THEN 'no_date'
@@ -58,7 +58,7 @@ judged AS (
   FROM decoded),
 valid AS (
   SELECT kafka_partition, kafka_offset, kafka_ts, date, symbol, close, high, low, open, volume
-  FROM judged WHERE reason IS NULL),
+  FROM classified WHERE reason IS NULL),
 facts AS (
   SELECT date, symbol, close, high, low, open, volume FROM (
     SELECT *, row_number() OVER (PARTITION BY date, symbol
@@ -77,7 +77,7 @@ DECODED_MESSAGES = f"""WITH {FEED_CTES}
 SELECT kafka_partition, kafka_offset, kafka_ts, date, symbol, close, high, low, open, volume, corrupt FROM decoded"""
 
 REJECTED_MESSAGES = f"""WITH {FEED_CTES}
-SELECT kafka_partition, kafka_offset, kafka_ts, reason, decode(value) AS raw FROM judged WHERE reason IS NOT NULL"""
+SELECT kafka_partition, kafka_offset, kafka_ts, reason, decode(value) AS raw FROM classified WHERE reason IS NOT NULL"""
 
 APPENDED_FACTS = f"""WITH {FEED_CTES}
 SELECT date, symbol, close, high, low, open, volume FROM valid"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow import settings
@@ -10,7 +10,7 @@ from barflow.functions.clock import as_event_time, floor_minutes
 from barflow.operators.bars import bars_at_interval
 from barflow.operators.facts import calendar_rows
 from barflow.operators.feed import QUOTE_COLUMNS, session_gate
-from barflow.operators.messages import judge_messages, valid_bars
+from barflow.operators.messages import classify_messages, valid_bars
 from barflow.sinks.tables import KeyedTable
 
 _VERSION = "_batch"
@@ -34,7 +34,7 @@ def minute_winner_updates(stream: DataFrame) -> DataFrame:
     combined before the shuffle, so no key grows with its resends.
     """
     best = F.max(F.struct(*[F.col(c) for c in settings.FEED_ORDER], *[F.col(c) for c in settings.BAR_FIELDS]))
-    return valid_bars(judge_messages(stream)).groupBy("symbol", "date").agg(best.alias("_w"))
+    return valid_bars(classify_messages(stream)).groupBy("symbol", "date").agg(best.alias("_w"))
 
 
 def minute_table(path: str) -> KeyedTable:
@@ -74,7 +74,7 @@ def latest_bar_updates(stream: DataFrame) -> DataFrame:
     """Per symbol, the greatest (date, feed order) record; the aggregate's state is keyed by symbol."""
     best = F.max(F.struct(F.col("date"), *[F.col(c) for c in settings.FEED_ORDER],
                           *[F.col(c) for c in settings.BAR_FIELDS]))
-    return valid_bars(judge_messages(stream)).groupBy("symbol").agg(best.alias("_best"))
+    return valid_bars(classify_messages(stream)).groupBy("symbol").agg(best.alias("_best"))
 
 
 def latest_rows(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -88,8 +88,8 @@ LATEST_VALUES = ("date",) + settings.BAR_FIELDS
 # reject counts ---------------------------------------------------------------
 
 def reject_count_updates(stream: DataFrame) -> DataFrame:
-    judged = judge_messages(stream).where(F.col("reason").isNotNull())
-    return judged.groupBy("reason").agg(F.count(F.lit(1)).alias("records"), F.max("kafka_ts").alias("last_ts"))
+    classified = classify_messages(stream).where(F.col("reason").isNotNull())
+    return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("records"), F.max("kafka_ts").alias("last_ts"))
 
 
 def reject_rows(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -125,6 +125,6 @@ def watermarked_dates(stream: DataFrame, delay: str = "1 day") -> DataFrame:
     State for a datetime is dropped once the watermark passes it, and bar
     times older than the watermark are dropped as too late.
     """
-    valid = valid_bars(judge_messages(stream))
+    valid = valid_bars(classify_messages(stream))
     rows = calendar_rows(valid).withColumn("_event", as_event_time(F.col("datetime")))
     return rows.withWatermark("_event", delay).dropDuplicates(["datetime", "_event"]).drop("_event")

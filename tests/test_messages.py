@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions.codec import encode_bar
-from barflow.operators.messages import decode_messages, judge_messages, rejected_records
+from barflow.operators.messages import decode_messages, classify_messages, rejected_records
 from tests.conftest import data_dir
-from tests.reference_decoder import decode, reason
+from tests.plain_decoder import decode, reason
 
 SAMPLE = {"Date": 1705314600000, "Symbol": "S01.WA", "Close": 10.5, "High": 11.0, "Low": 9.5, "Open": 10.0,
           "Volume": 1200.0}
@@ -53,16 +53,16 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def judged(spark):
+def classified(spark):
     rows = [(0, i, dt.datetime(2024, 1, 15, 10, 47), case[0]) for i, case in enumerate(CASES)]
     df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary")
-    return {r.kafka_offset: r for r in judge_messages(df).collect()}
+    return {r.kafka_offset: r for r in classify_messages(df).collect()}
 
 
 @pytest.mark.parametrize("i", range(len(CASES)))
-def test_message_rules(judged, i):
+def test_message_rules(classified, i):
     _, (date, symbol, close), corrupt, why = CASES[i]
-    row = judged[i]
+    row = classified[i]
     assert (row.date, row.symbol, row.close, row.corrupt, row.reason) == (date, symbol, close, corrupt, why)
 
 
@@ -81,7 +81,7 @@ def test_decoder_matches_plain_python_on_every_landed_record(spark):
 def test_rejects_match_plain_python(spark):
     path = f"{data_dir('sf0.01')}/feed_records.parquet"
     got = {(r.kafka_partition, r.kafka_offset): (r.reason, r.raw) for r in
-           rejected_records(judge_messages(spark.read.parquet(path))).collect()}
+           rejected_records(classify_messages(spark.read.parquet(path))).collect()}
     want = {}
     for rec in pq.read_table(path, columns=["kafka_partition", "kafka_offset", "value"]).to_pylist():
         why = reason(rec["value"], decode(rec["value"]))

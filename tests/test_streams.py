@@ -3,17 +3,16 @@ import json
 import math
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
-from barflow.operators import bars, facts
+from barflow.operators import bars
 from barflow.operators.messages import decode_messages
 from barflow.plans import producer, streams, warehouse
 from barflow.sources.tables import FEED_RECORD_SCHEMA, StreamSource
 from barflow.streaming import monitors
 from barflow.streaming.sinks import Trigger, await_all, start_batches
 from tests.conftest import data_dir
-from tests.sqlcheck import compare, duck
+from tests.sqlcheck import duck
 
 SF = "sf0.01"
 
