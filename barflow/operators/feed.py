@@ -53,8 +53,13 @@ def empty_slices(gated: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def minute_slice(bars: DataFrame, target) -> DataFrame:
-    """Bars whose time equals ``target`` exactly; not an as-of lookup."""
-    return bars.where(F.col("date") == F.lit(target).cast("timestamp_ntz"))
+    """Bars whose time equals ``target`` exactly; not an as-of lookup.
+
+    ``target`` is a wall-clock reading, as text or a naive datetime; it is
+    passed as text so that no time zone is applied to it.
+    """
+    text = target.isoformat(sep=" ") if hasattr(target, "isoformat") else str(target)
+    return bars.where(F.col("date") == F.lit(text).cast("timestamp_ntz"))
 
 
 def retried_minutes(runs: DataFrame, gated: DataFrame) -> DataFrame:
