@@ -3,6 +3,8 @@ import json
 import math
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from barflow.operators import bars
@@ -138,3 +140,32 @@ def test_facts_by_current_symbol_keeps_every_fact(spark):
     got = warehouse.facts_by_current_symbol(spark, data_dir(SF))
     assert got.count() == warehouse.keyed_facts(spark, data_dir(SF)).count()
     assert got.where("current_symbol IS NULL").isEmpty()
+
+
+def _landed(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    t = dt.datetime(2024, 1, 15, 10, 0)
+    rows = [(0, i, t + dt.timedelta(minutes=20 + i), "stock_data", None, _message(t + dt.timedelta(minutes=i), "A", 1.0))
+            for i in range(5)]
+    spark.createDataFrame(rows, FEED_RECORD_SCHEMA).coalesce(1).write.parquet(landing)
+    return StreamSource(path=landing, schema=FEED_RECORD_SCHEMA)
+
+
+def test_a_failing_sink_stops_the_load(spark, scratch):
+    from barflow.streaming.load import WarehouseLayout, WarehouseLoad
+    source = _landed(spark, scratch)
+    layout = WarehouseLayout(os.path.join(scratch, "load"), "dw_failing")
+    # A plain file where the keyed fact table's folder should be makes its writes fail.
+    os.makedirs(os.path.join(layout.root, "keyed"))
+    open(os.path.join(layout.root, "keyed", "stock_data_fact"), "w").close()
+    with pytest.raises(Exception):
+        WarehouseLoad(source, layout).run(spark)
+    assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_the_keyed_store_can_be_switched_off(spark, scratch):
+    source = _landed(spark, scratch)
+    load = streams.run_warehouse_load(spark, source, os.path.join(scratch, "load"), keyed_store=False)
+    assert load.fact_table(spark).count() == 5 and load.date_table(spark).count() == 5
+    with pytest.raises(FileNotFoundError):
+        load.keyed_facts(spark)
