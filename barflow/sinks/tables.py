@@ -120,7 +120,9 @@ class KeyedTable:
         place, and batches after the snapshot are still read from there.
         """
         last = spark.read.parquet(self.log_path).agg(F.max("batch_id")).first()[0]
-        self.read(spark, with_order=True).write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={last}")
+        extra = [c for c in (*self.order, *self.partition_by) if c not in (*self.keys, *self.values)]
+        current = latest_by(self.changes(spark), list(self.keys), list(self.order), [*self.values, *extra])
+        current.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={last}")
         return last
 
 

@@ -169,3 +169,12 @@ def test_the_keyed_store_can_be_switched_off(spark, scratch):
     assert load.fact_table(spark).count() == 5 and load.date_table(spark).count() == 5
     with pytest.raises(FileNotFoundError):
         load.keyed_facts(spark)
+
+
+def test_compaction_keeps_the_keyed_rows(spark, scratch):
+    source = _landed(spark, scratch)
+    load = streams.run_warehouse_load(spark, source, os.path.join(scratch, "load"))
+    before_facts, before_dates = _rows(load.keyed_facts(spark)), _rows(load.keyed_dates(spark))
+    load.compact_keyed(spark)
+    assert _rows(load.keyed_facts(spark)) == before_facts
+    assert _rows(load.keyed_dates(spark)) == before_dates
