@@ -42,12 +42,11 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
-def sampled_documents(docs: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
-    """At most ``size`` different documents, those with the smallest hashes of their ids.
+def sampled_documents(docs: DataFrame, size: int) -> DataFrame:
+    """About ``size`` documents, or all if there are fewer: those whose hashed id lies below a cut.
 
-    Only ids are read to find the cut; the documents are then filtered where
-    they lie.  The choice depends on the ids alone, not on partitioning.
+    The choice depends on the ids and the number of documents alone; rows that
+    repeat an id are taken together.
     """
-    hashes = docs.select(F.xxhash64(key).alias("h")).distinct().orderBy("h").limit(size)
-    cut = hashes.agg(F.max("h")).first()[0]
-    return docs.where(F.lit(False) if cut is None else F.xxhash64(key) <= cut)
+    share = min(1.0, size / max(docs.count(), 1))
+    return docs.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < int(share * (1 << 53)))

@@ -199,12 +199,12 @@ class SkipChainField:
         return chance / chance.sum(1, keepdims=True)
 
 
-def trained_field(docs: DataFrame, sample: int = 2_000) -> SkipChainField:
-    """A field fitted to the patterns' findings in at most ``sample`` documents that hold a digit or an @."""
-    rows = sampled_documents(docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")), sample)
+def trained_field(docs: DataFrame, sample: int = 10_000) -> SkipChainField:
+    """A field fitted to what the patterns find in about ``sample`` documents."""
+    texts = sampled_documents(docs, sample).where(F.col("text").rlike("[0-9@]")).select("text").collect()
     mentions = Mentions()
-    for number, row in enumerate(rows.orderBy("doc_id", "text").toLocalIterator()):
-        mentions.add(number, row["text"], base_spans(row["text"]))
+    for number, text in enumerate(sorted(row["text"] for row in texts)):
+        mentions.add(number, text, base_spans(text))
     return SkipChainField().fit(mentions)
 
 

@@ -67,7 +67,7 @@ def _transitions(value: Column) -> Column:
 def labelled_strings(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``value`` and ``random``: strings that the fixed patterns find, and the ordinary words around them.
 
-    Taken from at most ``sample`` documents.
+    Taken from about ``sample`` documents.
     """
     rows = _matches(sampled_documents(docs, sample), {"assign": ASSIGN, "access": ACCESS, "hex": HEX})
     secrets = F.concat(F.transform("assign_found", _assigned), "access_found", "hex_found")
