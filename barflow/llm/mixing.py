@@ -82,9 +82,9 @@ def rake(tokens: np.ndarray, cells: list[np.ndarray], targets: list[np.ndarray],
     return weights
 
 
-def _pooled(rows: DataFrame) -> DataFrame:
+def _pooled(rows: DataFrame, cells: DataFrame) -> DataFrame:
     for margin in MARGINS:
-        largest = (rows.groupBy(margin).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), margin)
+        largest = (cells.groupBy(margin).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), margin)
                    .limit(VALUES_PER_MARGIN).collect())
         rows = rows.withColumn(margin, F.when(F.col(margin).isin([r[margin] for r in largest]), F.col(margin))
                                .otherwise(POOLED))
@@ -98,8 +98,9 @@ def mixed(rows: DataFrame, mix: Mix = Mix(), seed: int = 1) -> DataFrame:
     expectation.  Selection depends on the document's id alone: rows that
     repeat an id stay or go together.
     """
-    pooled = _pooled(rows)
-    cells = pooled.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).toPandas()
+    sums = checkpointed(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
+    pooled = _pooled(rows, sums)
+    cells = _pooled(sums, sums).groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).toPandas()
     numbers, targets = [], []
     tokens = cells["tokens"].to_numpy(float)
     for margin in MARGINS:

@@ -65,12 +65,14 @@ def _transitions(value: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``value`` and ``random``: strings that the fixed patterns find, and the ordinary words around them.
+    """``value`` and ``random``: random strings, and the ordinary words of about ``sample`` documents.
 
-    Taken from about ``sample`` documents.
+    The random ones are what the fixed patterns find there and, as few texts
+    hold any, one digest for each document, in base 64.
     """
     rows = _matches(sampled_documents(docs, sample), {"assign": ASSIGN, "access": ACCESS, "hex": HEX})
-    secrets = F.concat(F.transform("assign_found", _assigned), "access_found", "hex_found")
+    made = F.base64(F.unhex(F.sha2(F.coalesce(F.col("document.doc_id").cast("string"), F.lit("")), 256)))
+    secrets = F.concat(F.transform("assign_found", _assigned), "access_found", "hex_found", F.array(made))
     plain = F.regexp_extract_all(F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " "),
                                  F.lit(r"[A-Za-z][A-Za-z0-9_-]{5,}"), F.lit(0))
     both = F.concat(F.transform(secrets, lambda v: F.struct(v.alias("value"), F.lit(True).alias("random"))),
