@@ -23,6 +23,7 @@ _PARSE_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
     # A quoted "NaN" is a string, not a number.
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 # Epoch milliseconds of 0001-01-01 00:00:00 and of the last millisecond of 9999.
@@ -43,20 +44,36 @@ def epoch_ms_text_to_wall(ms_text: Column) -> Column:
     Null unless the text is an integer whose instant falls in years 1 to 9999.
     Milliseconds are floored, also before 1970.
     """
-    ms = F.when(ms_text.rlike(r"^-?[0-9]{1,19}$"), ms_text.try_cast("bigint"))
+    digits = F.regexp_replace(ms_text, r"^(-?)0+(?=[0-9])", "$1")
+    ms = F.when(digits.rlike(r"^-?[0-9]+$"), digits.try_cast("bigint"))
     in_range = ms.between(_MIN_MS, _MAX_MS)
     seconds = (ms - F.pmod(ms, F.lit(1000))) / 1000
     return F.when(in_range, F.timestamp_add("SECOND", seconds.cast("bigint"), epoch_ntz()))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether the text is a single JSON object with nothing but white space around it.
+
+    The parser stops at the object's end.  Set as the only element of an array
+    and as one field among others, the text fits both only if nothing follows.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.get_json_object(F.concat(F.lit('{"a":'), text, F.lit(',"b":1}')), "$.b") == "1"
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & closed, F.lit(False))
+
+
 def parse_message(value: Column) -> Column:
     """An array holding the parsed message struct, for ``inline``.
 
+    Text that is not one JSON object is replaced by text that no parser
+    accepts, so all of its fields are null and it counts as corrupt.
+
     Parsing through a generator makes it happen once per record: Catalyst
     does not push filters below a generator, whereas it would copy a parse in
     a projection into every filter that uses one of its fields.
     """
-    return F.array(F.from_json(utf8_text(value), _PARSE_SCHEMA, _PARSE_OPTIONS))
+    text = utf8_text(value)
+    return F.array(F.from_json(F.when(is_one_object(text), text).otherwise("?"), _PARSE_SCHEMA, _PARSE_OPTIONS))
 
 
 def decoded_fields(value: Column) -> list[Column]:

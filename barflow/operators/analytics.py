@@ -15,7 +15,7 @@ from barflow import settings
 from barflow.functions.calendar import calendar_attributes
 from barflow.functions.clock import add_minutes, at_minute_of_day, floor_minutes, in_published_session, minute_of_day
 from barflow.functions.text import norm_symbol
-from barflow.operators.common import bounded_broadcast, null_safe_equal, with_predecessors
+from barflow.operators.common import null_safe_equal, with_predecessors
 
 
 def _day(col="date"):
@@ -123,11 +123,12 @@ def forward_filled_minutes(facts: DataFrame) -> DataFrame:
     """Each symbol's session closes on a full minute grid from its first bar of the day to 16:59.
 
     Each bar spreads its close over the minutes up to the next bar of the day,
-    so no grid needs to be joined back.
+    so no grid needs to be joined back.  Of several bars within a minute the
+    last one counts.
     """
     _, last = settings.published_window()
-    rows = _session(facts).where(F.col("close").isNotNull()).withColumn("_day", _day()) \
-        .withColumn("_m", floor_minutes(F.col("date")))
+    rows = _session(facts).where(F.col("close").isNotNull()).groupBy(
+        "symbol", _day().alias("_day"), floor_minutes(F.col("date")).alias("_m")).agg(F.max_by("close", "date").alias("close"))
     w = Window.partitionBy("symbol", "_day").orderBy("_m")
     end = F.coalesce(add_minutes(F.lead("_m").over(w), -1), at_minute_of_day(F.col("_day"), last))
     runs = rows.select("symbol", "_m", "close", end.alias("_end"))
@@ -183,7 +184,7 @@ def symbol_coverage(facts: DataFrame, members: DataFrame) -> DataFrame:
     universe = members.select("symbol").distinct().withColumn("_in", F.lit(True))
     size = universe.count()
     daily = facts.select(_day().alias("day"), norm_symbol(F.col("symbol")).alias("symbol")).distinct()
-    marked = daily.join(bounded_broadcast(universe), "symbol", "left")
+    marked = daily.join(universe, "symbol", "left")
     agg = marked.groupBy("day").agg(F.count(F.when(F.col("_in"), 1)).alias("symbols"),
                                     F.count(F.when(F.col("_in").isNull(), 1)).alias("other_symbols"))
     return agg.select("day", "symbols", F.lit(size).cast("bigint").alias("universe"),
@@ -193,7 +194,7 @@ def symbol_coverage(facts: DataFrame, members: DataFrame) -> DataFrame:
 
 def unknown_symbols(facts: DataFrame, stock: DataFrame) -> DataFrame:
     """Fact symbols, as stored, that match no company once trimmed and upper-cased."""
-    known = bounded_broadcast(stock.select(F.col("symbol").alias("_k")).distinct())
+    known = stock.select(F.col("symbol").alias("_k")).distinct()
     unmatched = facts.join(known, norm_symbol(F.col("symbol")) == F.col("_k"), "left_anti")
     return unmatched.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"),
                                            F.max("date").alias("last_date"))

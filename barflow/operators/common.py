@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join broadcasts after checking its size.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row that is greatest in ``order``.
@@ -22,19 +19,6 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], values:
     return df.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a join side for broadcast only after checking it has at most ``max_rows`` rows.
-
-    A larger side is returned unmarked and joins by shuffle; adaptive
-    execution may still broadcast it when its runtime size is small.
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     cond = F.lit(True)
     for a, b in zip(left, right):

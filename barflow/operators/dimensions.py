@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.calendar import calendar_attributes
 from barflow.functions.text import norm_symbol, utrim
-from barflow.operators.common import bounded_broadcast, latest_by, null_safe_equal
+from barflow.operators.common import latest_by, null_safe_equal
 
 
 def _norm_profiles(profiles: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def rename_edges(profiles: DataFrame) -> DataFrame:
     return latest_by(edges.where(F.col("src").isNotNull()), ["src"], ["updated_at", "profile_id"], ["dst"])
 
 
-def resolve_renames(profiles: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_renames(profiles: DataFrame) -> DataFrame:
     """The symbol each symbol ever used is known by now, and the number of renames to it.
 
     Pointer jumping: every symbol keeps a pointer and a hop count, and each
@@ -78,7 +78,7 @@ def resolve_renames(profiles: DataFrame, max_rounds: int | None = None) -> DataF
                      F.when(F.col("dst").isNull(), 0).otherwise(1).cast("bigint").alias("hops"),
                      F.col("dst").isNull().alias("done")))
     state = state.checkpoint()
-    rounds = max_rounds or (math.ceil(math.log2(max(state.count(), 2))) + 1)
+    rounds = math.ceil(math.log2(max(state.count(), 2))) + 1
     for _ in range(rounds):
         if state.where(~F.col("done")).isEmpty():
             break
@@ -101,16 +101,15 @@ def star_join(facts: DataFrame, stock: DataFrame, exchange: DataFrame) -> DataFr
     Calendar attributes are computed from the fact's own time: every one of
     them is a function of the timestamp, and the date dimension holds a row
     for every fact time, so this equals the join on ``date = datetime``
-    without its shuffle.  The company and exchange dimensions are broadcast
-    after a size check.
+    without its shuffle.
     """
     cal = calendar_attributes(F.col("date"))
     with_cal = facts.select("*", cal["date"].alias("trade_date"),
                             *[cal[k].alias(k) for k in ("year", "month", "quarter", "week", "weekday", "hour",
                                                         "minute")])
-    companies = bounded_broadcast(stock.select(F.col("symbol").alias("_sym"), "name", "sector", "industry",
-                                               "exchange"))
-    venues = bounded_broadcast(exchange.select(F.col("exchange").alias("_exch"), "country", "currency"))
+    companies = stock.select(F.col("symbol").alias("_sym"), "name", "sector", "industry",
+                                               "exchange")
+    venues = exchange.select(F.col("exchange").alias("_exch"), "country", "currency")
     joined = (with_cal.join(companies, norm_symbol(F.col("symbol")) == F.col("_sym"), "left")
               .join(venues, F.col("exchange") == F.col("_exch"), "left"))
     return joined.select("date", "symbol", "close", "high", "low", "open", "volume", "trade_date", "year",
@@ -120,7 +119,7 @@ def star_join(facts: DataFrame, stock: DataFrame, exchange: DataFrame) -> DataFr
 
 def facts_by_current_symbol(facts: DataFrame, resolution: DataFrame) -> DataFrame:
     """Facts restated under each company's current ticker; unresolved symbols keep their own."""
-    res = bounded_broadcast(resolution.select(F.col("symbol").alias("_s"), F.col("current_symbol").alias("_c")))
+    res = resolution.select(F.col("symbol").alias("_s"), F.col("current_symbol").alias("_c"))
     normed = facts.withColumn("norm_symbol", norm_symbol(F.col("symbol")))
     return (normed.join(res, F.col("norm_symbol") == F.col("_s"), "left")
             .select("date", "symbol", "norm_symbol", F.coalesce("_c", "norm_symbol").alias("current_symbol"),

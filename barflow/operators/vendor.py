@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType
 from barflow import settings
 from barflow.functions.clock import wall_clock
 from barflow.functions.text import norm_symbol
-from barflow.operators.common import bounded_broadcast, latest_by
+from barflow.operators.common import latest_by
 
 FRAME_KEYS = ("frame_id", "fetched_at", "bar_start")
 _COLUMN = re.compile(r"^(%s)_(.+)$" % "|".join(sorted(settings.FRAME_FIELDS, key=len, reverse=True)))
@@ -119,7 +119,7 @@ def quote_history(frames: DataFrame, lists: DataFrame, list_name: str = "watchli
         bars = bars.where(F.to_date("date") >= F.lit(start_date).cast("date"))
     if end_date:
         bars = bars.where(F.to_date("date") <= F.lit(end_date).cast("date"))
-    members = bounded_broadcast(list_members(lists, list_name))
+    members = list_members(lists, list_name)
     bars = bars.join(members, "symbol", "left_semi")
     final = latest_by(bars, ["date", "symbol"], ["fetched_at", "frame_id"],
                       [*settings.BAR_FIELDS, "fetched_at"])

@@ -53,7 +53,10 @@ def minute_slice(spark, data_dir, target=None):
     quotes = quote_history_scan(spark, data_dir)
     if target is None:
         target = quotes.agg(F.max("date")).first()[0]
-    return feed.minute_slice(quotes, target)
+        if target is None:
+            return quotes.limit(0)
+    day = str(target)[:10]
+    return feed.minute_slice(quote_history_scan(spark, data_dir, start_date=day, end_date=day), target)
 
 
 def delayed_minute_feed(spark, data_dir):

@@ -8,6 +8,8 @@ functions take a Kafka ``StreamSource`` and a continuous trigger.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,14 @@ RECORD_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts", "topic", "value
 
 
 def run_warehouse_load(spark: SparkSession, source: StreamSource, root: str, append_store: bool = True,
-                       keyed_store: bool = True, trigger: Trigger | None = None) -> WarehouseLoad:
-    """The loading job: decode, quarantine and load the feed into both stores."""
-    database = "dw_stock_" + root.rstrip("/").rsplit("-", 1)[-1].replace("/", "_")
+                       keyed_store: bool = True, trigger: Trigger | None = None,
+                       database: str | None = None) -> WarehouseLoad:
+    """The loading job: decode, quarantine and load the feed into both stores.
+
+    The tables are registered in ``database``, by default one of the load's
+    own that is named after a checksum of ``root``.
+    """
+    database = database or f"dw_stock_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
     load = WarehouseLoad(source, WarehouseLayout(root, database), append_store, keyed_store,
                          trigger or Trigger())
     load.run(spark)
@@ -72,9 +79,9 @@ def stream_hourly_bars(spark, data_dir):
     root = new_run_folder(spark, "hourly-bars")
     table = monitors.versioned_table(f"{root}/hourly", ["symbol", "bucket_start"], monitors.HOURLY_VALUES)
     minutes = monitors.minute_table(f"{root}/minutes")
-    updates = monitors.minute_winner_updates(feed_stream_source(data_dir).read(spark))
-    await_all([start_batches(updates, f"{root}/checkpoint", Trigger(), "hourly_bars",
-                             monitors.hourly_refresher(minutes, table), "update")])
+    records = monitors.valid_records(feed_stream_source(data_dir).read(spark))
+    await_all([start_batches(records, f"{root}/checkpoint", Trigger(), "hourly_bars",
+                             monitors.hourly_refresher(minutes, table))])
     return table.read(spark)
 
 

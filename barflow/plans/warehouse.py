@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barflow import settings
 from barflow.functions.text import norm_symbol
 from barflow.operators import analytics, approx, audits, bars, dimensions, facts, messages
-from barflow.operators.common import bounded_broadcast
 from barflow.operators.vendor import list_members, quote_history
 from barflow.session import new_run_folder
 from barflow.sinks.tables import BatchAppendTable, KeyedTable
@@ -136,7 +135,7 @@ def approx_latency_quantiles(spark, data_dir):
 
 
 def symbol_universe_filter(spark, data_dir, list_name: str = "universe"):
-    members = bounded_broadcast(list_members(tables.symbol_lists(spark, data_dir), list_name))
+    members = list_members(tables.symbol_lists(spark, data_dir), list_name)
     kept = keyed_facts(spark, data_dir).join(members, "symbol", "left_semi")
     return kept.select(*facts.FACT_COLUMNS)
 

@@ -3,9 +3,6 @@
 # Exchange clock of the Warsaw market; bars carry its wall-clock time.
 EXCHANGE_TZ = "Europe/Warsaw"
 
-# Topic the producer publishes to.
-FEED_TOPIC = "stock_data"
-
 # Suffix that turns a ticker into a feed symbol.
 SYMBOL_SUFFIX = ".WA"
 
@@ -25,9 +22,6 @@ BAR_FIELDS = ("close", "high", "low", "open", "volume")
 ACTION_FIELDS = ("dividends", "stock_splits")
 FRAME_FIELDS = BAR_FIELDS + ACTION_FIELDS
 
-# Field names of a feed message, in order.
-MESSAGE_FIELDS = ("Date", "Symbol", "Close", "High", "Low", "Open", "Volume")
-
 # Order of records on the topic: broker time, then partition, then offset.
 FEED_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 

@@ -13,8 +13,10 @@ snapshot in a new folder, so readers never see a half-written table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,17 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _numbers(spark: SparkSession, pattern: str) -> list[int]:
+    """The numbers in folder names ``<label>=<number>`` that match a path pattern, on any file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [int(re.findall(r"=(\d+)", f.getPath().toString())[-1]) for f in found]
+
+
+def _finished(spark: SparkSession, path: str, label: str) -> list[int]:
+    return _numbers(spark, f"{path}/{label}=*/_SUCCESS")
+
+
 @dataclass
 class BatchAppendTable:
     """An append-only table with exactly one copy of each batch."""
@@ -72,57 +85,69 @@ class KeyedTable:
     def log_path(self) -> str:
         return f"{self.path}/log"
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*self.keys, *self.values, *[c for c in self.order if c not in self.keys],
-                         *[c for c in self.partition_by if c not in (*self.keys, *self.values, *self.order)])
-        writer = rows.write.mode("overwrite")
+    @property
+    def _stored(self) -> list[str]:
+        """The columns beside the keys: values, order and partition columns."""
+        return list(dict.fromkeys(c for c in (*self.values, *self.order, *self.partition_by) if c not in self.keys))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Write one row per key.  Rows of a partition are gathered, so that it gets few files."""
+        latest = latest_by(rows, list(self.keys), list(self.order), self._stored)
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.log_path}/batch_id={batch_id}")
+            latest.hint("rebalance", *self.partition_by).write.mode("overwrite") \
+                .partitionBy(*self.partition_by).parquet(path)
+        else:
+            latest.write.mode("overwrite").parquet(path)
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*self.keys, *self._stored)
+        # An empty partitioned write leaves no file to read the columns from.
+        rows.limit(0).write.mode("ignore").parquet(f"{self.path}/columns")
+        self._write(rows, f"{self.log_path}/batch_id={batch_id}")
 
     @property
     def snapshot_path(self) -> str:
         return f"{self.path}/snapshot"
 
-    def changes(self, spark: SparkSession) -> DataFrame | None:
-        """The latest snapshot plus the log rows written after it, as one frame."""
-        parts = []
-        upto = -1
-        snaps = _read_or_none(spark, self.snapshot_path)
-        if snaps is not None:
-            upto = snaps.agg(F.max("upto")).first()[0]
-            parts.append(snaps.where(F.col("upto") == upto).drop("upto"))
+    def changes(self, spark: SparkSession, last: int | None = None) -> DataFrame:
+        """The latest finished snapshot plus the log rows written after it, up to batch ``last`` if given."""
+        upto = max(_finished(spark, self.snapshot_path, "upto"), default=-1)
+        columns = _read_or_none(spark, f"{self.path}/columns")
+        if columns is None:
+            raise FileNotFoundError(self.path)
+        parts = [columns]
+        if upto >= 0:
+            parts.append(spark.read.parquet(f"{self.snapshot_path}/upto={upto}"))
         log = _read_or_none(spark, self.log_path)
         if log is not None:
-            parts.append(log.where(F.col("batch_id") > upto).drop("batch_id"))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
+            kept = F.col("batch_id") > upto
+            parts.append(log.where(kept if last is None else kept & (F.col("batch_id") <= last)).drop("batch_id"))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def read(self, spark: SparkSession, with_order: bool = False, within: DataFrame | None = None) -> DataFrame:
+        """Latest row per key.
 
-    def read(self, spark: SparkSession, with_order: bool = False, where=None) -> DataFrame:
-        """Latest row per key.  ``where`` filters the change rows first; on a partition column it prunes the log."""
+        ``within`` holds values of some partition columns; only those
+        partitions are read.
+        """
         rows = self.changes(spark)
-        if rows is None:
-            raise FileNotFoundError(self.path)
-        if where is not None:
-            rows = rows.where(where)
+        if within is not None:
+            rows = rows.join(within, within.columns, "left_semi")
         extra = [c for c in self.order if c not in self.keys]
         latest = latest_by(rows, list(self.keys), list(self.order), [*self.values, *extra])
         return latest if with_order else latest.select(*self.keys, *self.values)
 
     def compact(self, spark: SparkSession) -> int:
-        """Fold the log into a snapshot labelled with the last batch it covers, and return that batch id.
+        """Fold the finished batches into a snapshot labelled with the last of them, and return its id.
 
-        The job commit publishes the snapshot's files; the log is left in
-        place, and batches after the snapshot are still read from there.
+        A batch counts as finished once its job has committed; one that is
+        being written, or broke off, stays in the log with all later ones.
         """
-        last = spark.read.parquet(self.log_path).agg(F.max("batch_id")).first()[0]
-        extra = [c for c in (*self.order, *self.partition_by) if c not in (*self.keys, *self.values)]
-        current = latest_by(self.changes(spark), list(self.keys), list(self.order), [*self.values, *extra])
-        current.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={last}")
+        done = set(_finished(spark, self.log_path, "batch_id"))
+        begun = _numbers(spark, f"{self.log_path}/batch_id=*")
+        last = max((b for b in done if all(x in done for x in begun if x <= b)), default=-1)
+        if last >= 0:
+            self._write(self.changes(spark, last), f"{self.snapshot_path}/upto={last}")
         return last
 
 
@@ -153,10 +178,18 @@ def publish_messages(messages: DataFrame, path: str | None = None, format: str =
     ``options``; otherwise the rows land as files under ``path``.  Nothing is
     written, and False returned, when there are no messages.
     """
-    if messages.isEmpty():
-        return False
+    messages = messages.persist()
+    try:
+        if messages.isEmpty():
+            return False
+        _publish(messages, path, format, options or {})
+        return True
+    finally:
+        messages.unpersist()
+
+
+def _publish(messages: DataFrame, path: str | None, format: str, options: dict) -> None:
     if format == "kafka":
-        messages.select("value").write.format("kafka").options(**(options or {})).save()
+        messages.select("value").write.format("kafka").options(**options).save()
     else:
-        messages.write.mode("append").format(format).options(**(options or {})).save(path)
-    return True
+        messages.write.mode("append").format(format).options(**options).save(path)

@@ -41,27 +41,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     return df.select(*columns) if columns else df
 
 
-def spread_small_scan(df: DataFrame, keys) -> DataFrame:
-    """Hash-spread a batch scan over the cores when it yields fewer partitions than there are cores.
-
-    A small table in one unsplittable Parquet row group is read by a single
-    task; its JSON would then be parsed by one core.  A large table already
-    yields a split per row group and is left alone, so no raw payload is
-    ever shuffled at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def feed_records(spark, data_dir, columns=("kafka_partition", "kafka_offset", "kafka_ts", "value")):
-    """The landed topic, spread over the cores before its payloads are parsed."""
-    df = read_table(spark, data_dir, "feed_records", columns)
-    keys = [c for c in ("kafka_partition", "kafka_offset") if c in columns] or list(columns)
-    return spread_small_scan(df, keys)
+    """The landed topic."""
+    return read_table(spark, data_dir, "feed_records", columns)
 
 
 def vendor_frames(spark, data_dir):
@@ -95,13 +77,11 @@ class StreamSource:
     ``format`` is ``kafka`` for the topic itself, with the connector's options
     (``kafka.bootstrap.servers``, ``subscribe``); the Kafka columns are then
     renamed to the landed names.  Any file format reads a folder of landed
-    files instead; ``file_glob`` picks the files of one table in a shared
-    folder.
+    files instead.
     """
 
     path: str | None = None
     format: str = "parquet"
-    file_glob: str | None = None
     schema: StructType | None = None
     options: dict = field(default_factory=dict)
     max_per_trigger: int | None = None
@@ -118,17 +98,14 @@ class StreamSource:
         if self.schema is not None:
             reader = reader.schema(self.schema)
         opts = dict(self.options)
-        if self.file_glob:
-            opts["pathGlobFilter"] = self.file_glob
         if self.max_per_trigger:
             opts["maxFilesPerTrigger"] = str(self.max_per_trigger)
         return reader.options(**opts).load(self.path)
 
 
 def landed_table_stream(data_dir: str, name: str, schema: StructType, max_files: int | None = None) -> StreamSource:
-    """A file stream over the landed files of one table in a data folder."""
-    return StreamSource(path=data_dir.rstrip("/"), format="parquet", file_glob=f"{name}*.parquet",
-                        schema=schema, max_per_trigger=max_files)
+    """A file stream over one landed table, whether it is a single file or a folder of files."""
+    return StreamSource(path=f"{table_path(data_dir, name)}*", schema=schema, max_per_trigger=max_files)
 
 
 def feed_stream_source(data_dir: str, max_files: int | None = None) -> StreamSource:

@@ -27,43 +27,35 @@ def versioned_table(path: str, keys, values) -> KeyedTable:
 
 # hourly bars -----------------------------------------------------------------
 
-def minute_winner_updates(stream: DataFrame) -> DataFrame:
-    """Per (symbol, minute), the last valid record in feed order so far.
-
-    The state holds one record per bar key, and copies of a record are
-    combined before the shuffle, so no key grows with its resends.
-    """
-    best = F.max(F.struct(*[F.col(c) for c in settings.FEED_ORDER], *[F.col(c) for c in settings.BAR_FIELDS]))
-    return valid_bars(classify_messages(stream)).groupBy("symbol", "date").agg(best.alias("_w"))
+def valid_records(stream: DataFrame) -> DataFrame:
+    return valid_bars(classify_messages(stream))
 
 
 def minute_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ["symbol", "date"], list(settings.BAR_FIELDS), [_VERSION], partition_by=["day"])
+    """One record per symbol and minute: the last in feed order, whichever batch it came in."""
+    return KeyedTable(path, ["symbol", "date"], list(settings.BAR_FIELDS), list(settings.FEED_ORDER),
+                      partition_by=["day"])
 
 
 HOURLY_VALUES = ("open", "high", "low", "close", "volume", "bars")
 
 
 def hourly_refresher(minutes: KeyedTable, hourly: KeyedTable):
-    """A batch writer: store the batch's minute winners, then recompute only the hours they touch.
+    """A batch writer: store the batch's minutes, then recompute only the hours they touch.
 
-    The minute table is partitioned by day, so recomputing an hour reads
-    only that day's minutes.
+    What was seen before is in the minute table alone, so the stream keeps no
+    state.  The table is partitioned by day, and only the days of the batch
+    are read again.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        winners = batch.select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in settings.BAR_FIELDS]) \
-            .withColumn("day", F.to_date("date")).withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
-        winners = winners.checkpoint()
-        minutes.write_batch(winners, batch_id)
-        touched = winners.select("symbol", floor_minutes(F.col("date"), 60).alias("bucket_start"), "day").distinct()
-        days = [r.day for r in touched.select("day").distinct().collect()]
-        current = minutes.read(spark, where=F.col("day").isin(days))
+        records = batch.withColumn("day", F.to_date("date")).checkpoint()
+        minutes.write_batch(records, batch_id)
+        touched = records.select("symbol", floor_minutes(F.col("date"), 60).alias("bucket_start"), "day").distinct()
+        current = minutes.read(batch.sparkSession, within=touched.select("day").distinct())
         current = current.join(touched.drop("day"), (current.symbol == touched.symbol) &
                                (floor_minutes(current.date, 60) == touched.bucket_start), "left_semi")
-        rolled = bars_at_interval(current, 60).withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
-        hourly.write_batch(rolled, batch_id)
+        hourly.write_batch(_versioned(bars_at_interval(current, 60), batch_id), batch_id)
 
     return refresh
 

@@ -31,9 +31,10 @@ class Trigger:
 
 
 def start_file_append(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str,
-                      partition_by=()) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append").queryName(name)
-              .option("path", path).option("checkpointLocation", checkpoint))
+                      partition_by=(), format: str = "parquet", options: dict | None = None) -> StreamingQuery:
+    """Append a stream to files under ``path``, or to the store that ``format`` and ``options`` name."""
+    writer = (df.writeStream.format(format).outputMode("append").queryName(name)
+              .option("path", path).option("checkpointLocation", checkpoint).options(**(options or {})))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return trigger.apply(writer).start()
@@ -59,26 +60,28 @@ def start_batches(df: DataFrame, checkpoint: str, trigger: Trigger, name: str, w
     return trigger.apply(w).start()
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for bounded queries; the first failure stops the others and is raised."""
+def _watch(queries: list[StreamingQuery], until) -> None:
+    """Wait until ``until`` holds for the queries' activity; a failure or an interrupt stops them all."""
     try:
-        for q in queries:
-            q.awaitTermination()
-    except Exception:
+        while True:
+            active = [q for q in queries if q.isActive]
+            for q in queries:
+                if not q.isActive and q.exception() is not None:
+                    raise q.exception()
+            if until(active):
+                return
+            active[0].awaitTermination(0.2)
+    finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        raise
 
 
-def await_any_failure(spark, queries: list[StreamingQuery]) -> None:
-    """Wait for continuous queries until one ends; then stop the rest and raise its error, if any."""
-    try:
-        spark.streams.awaitAnyTermination()
-    finally:
-        errors = [q.exception() for q in queries if q.exception() is not None]
-        for q in queries:
-            if q.isActive:
-                q.stop()
-    if errors:
-        raise errors[0]
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for bounded queries to end; the first failure, of whichever query, stops the others and is raised."""
+    _watch(queries, lambda active: not active)
+
+
+def await_any_failure(queries: list[StreamingQuery]) -> None:
+    """Wait for continuous queries until one of them ends; then stop the rest and raise its error, if any."""
+    _watch(queries, lambda active: len(active) < len(queries))

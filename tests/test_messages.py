@@ -49,6 +49,14 @@ CASES = [
     (b"", (None, None, None), False, "empty"),
     (None, (None, None, None), False, "empty"),
     (_msg(Symbol=" A0AP.WA "), (T1030, " A0AP.WA ", 10.5), False, None),
+    (b" \n" + _msg() + b"\n ", (T1030, "S01.WA", 10.5), False, None),
+    (_msg() + b" tail", (None, None, None), True, "corrupt"),
+    (_msg() + _msg(), (None, None, None), True, "corrupt"),
+    (_msg() + b"] tail", (None, None, None), True, "corrupt"),
+    (_msg() + b', "more": 1', (None, None, None), True, "corrupt"),
+    (_msg().replace(b'"', b"'"), (None, None, None), True, "corrupt"),
+    (b" \n\t", (None, None, None), True, "corrupt"),
+    (_msg(Date="0000000000001705314600000"), (T1030, "S01.WA", 10.5), False, None),
 ]
 
 

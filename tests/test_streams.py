@@ -91,8 +91,8 @@ def test_monitors_across_batches_with_late_corrections(spark, scratch):
     hourly = monitors.versioned_table(os.path.join(scratch, "hourly"), ["symbol", "bucket_start"],
                                       monitors.HOURLY_VALUES)
     minutes = monitors.minute_table(os.path.join(scratch, "minutes"))
-    await_all([start_batches(monitors.minute_winner_updates(source.read(spark)), os.path.join(scratch, "hourly-cp"),
-                             Trigger(), "hourly_test", monitors.hourly_refresher(minutes, hourly), "update")])
+    await_all([start_batches(monitors.valid_records(source.read(spark)), os.path.join(scratch, "hourly-cp"),
+                             Trigger(), "hourly_test", monitors.hourly_refresher(minutes, hourly))])
     got = {(r.symbol, r.bucket_start): (r.open, r.close, r.bars) for r in hourly.read(spark).collect()}
     assert got[("A", t10)] == (4.0, 5.0, 2)
     assert got[("A", t15)] == (3.0, 3.0, 1)
