@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,13 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{16,}"
 KINDS = ("assign", "access", "hex", "random")
+SPAN = "struct<start:int,order:int,kind:string,end:int,value:string>"
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-"
 WIDTH = len(ALPHABET) + 1
 SAMPLE_DOCUMENTS = 2_000
+# Matches that are joined to one array before it is added to the others.
+BLOCK = 256
 # Odds, as a natural logarithm, at which a string counts as random: about one in a million identifiers by chance.
 MIN_LOG_ODDS = 14.0
 
@@ -32,21 +36,46 @@ def _assigned(match: Column) -> Column:
     return F.regexp_extract(match, ASSIGN, 1)
 
 
+def _walked(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], element: str) -> Column:
+    """The arrays of ``element`` that ``step`` gives for each item.
+
+    ``step`` takes the place where the item before ended and the item; it
+    returns where this one ends and its array.  The result is a struct of the last
+    place, ``at``, and ``found``, the arrays in blocks.  Items are joined block by block,
+    so that a text with very many of them is not copied once for each.
+    """
+    none = F.array().cast(f"array<{element}>")
+
+    def add(state, item):
+        at, found = step(state["at"], item)
+        return F.struct(at.alias("at"), F.concat(state["found"], found).alias("found"))
+
+    def blocks(every):
+        def add_block(state, first):
+            return F.aggregate(
+                F.slice(every, first, F.lit(BLOCK)), F.struct(state["at"].alias("at"), none.alias("found")), add,
+                lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], F.array(s["found"])).alias("found")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{element}>>").alias("found"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(every) + 1, F.lit(BLOCK)), start, add_block)
+
+    # The items become the variable of a lambda, which is computed once for all blocks.
+    return F.get(F.transform(F.array(items), blocks), F.lit(0))
+
+
 def _places(text: Column, pattern: str, found: Column, kind: str) -> Column:
     """The matches in ``found`` with their places: the text between them, cut by the same pattern, gives the distances."""
     between = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:string>>")
 
-    def step(state, item):
-        start = state["at"] + F.length(item["gap"])
+    def step(at, item):
+        start = at + F.length(item["gap"])
         end = start + F.length(item["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("order"), F.lit(kind).alias("kind"),
-                        end.alias("end"), item["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return end, F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("order"),
+                                     F.lit(kind).alias("kind"), end.alias("end"), item["match"].alias("value")))
 
     items = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("match"))
-    walked = F.aggregate(items, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.when(F.size(found) == 0, empty).otherwise(walked)
+    return F.when(F.size(found) == 0, F.array().cast(f"array<{SPAN}>")).otherwise(
+        F.flatten(_walked(items, step, SPAN)["found"]))
 
 
 def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -121,7 +150,7 @@ def secret_spans(docs: DataFrame, table: list[float]) -> DataFrame:
     mixed = F.filter("random_found", lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
     random = F.when(F.size(mixed) > 0, kept("random", IDENTIFIER, lambda v: (
         v.rlike("[0-9]") & v.rlike("[A-Za-z]") & (log_odds(v, table) >= MIN_LOG_ODDS))))
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:string>>")
+    none = F.array().cast(f"array<{SPAN}>")
     placed = found.select("document", "text", base.alias("base"), F.coalesce(random, none).alias("candidates"))
     apart = F.filter("candidates", lambda c: ~F.exists(
         "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
@@ -136,17 +165,14 @@ def written(spans: Column) -> Column:
 
 def redacted(docs: DataFrame, table: list[float], mark: str = "[secret]") -> DataFrame:
     """The documents with every found secret replaced by ``mark`` and ``n_chars`` brought up to date."""
-    def step(state, span):
-        gap = F.substr(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(state["done"], F.array(gap, F.lit(mark)))).otherwise(state["done"])
-                        .alias("done"))
-
-    spans = F.array_sort(F.concat("base", "added"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
-    clean = F.aggregate(spans, start, step, lambda s: F.concat(
-        F.array_join(s["done"], ""), F.substr(F.col("text"), s["at"] + 1, F.length("text"))))
+    def step(at, span):
+        gap = F.substr(F.col("text"), at + 1, F.greatest(span["start"] - at, F.lit(0)))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(gap, F.lit(mark))).otherwise(
+            F.array().cast("array<string>"))
+
+    walked = F.transform(F.array(_walked(F.array_sort(F.concat("base", "added")), step, "string")), lambda s: F.concat(
+        F.array_join(F.flatten(s["found"]), ""), F.substr(F.col("text"), s["at"] + 1, F.length("text"))))
+    clean = F.get(walked, F.lit(0))
     cleaned = secret_spans(docs, table).select(
         "document", F.when(F.size("base") + F.size("added") > 0, clean).alias("clean"))
     new = {"text": F.col("clean"), "n_chars": F.length("clean")}
