@@ -49,6 +49,48 @@ def rolling_volatility(returns: DataFrame, bars: int = 20) -> DataFrame:
                        F.when(F.count("ret").over(w) == bars, F.stddev_samp("ret").over(w)).alias("vol20"))
 
 
+def return_correlation(returns: DataFrame) -> DataFrame:
+    """Pearson correlation of the minute returns of each pair of symbols.
+
+    Returns are paired when they cover the same span.  A span holds one return
+    per symbol, so its pairs grow with the symbol list alone, and Spark adds
+    them up before the shuffle.
+    """
+    spans = (returns.where(F.col("ret").isNotNull()).groupBy("date", "prev_date")
+             .agg(F.array_sort(F.collect_list(F.struct("symbol", "ret"))).alias("found")))
+    pairs = F.flatten(F.transform("found", lambda a, i: F.transform(
+        F.slice("found", i + 2, F.size("found")), lambda b: F.struct(
+            a["symbol"].alias("symbol_a"), b["symbol"].alias("symbol_b"), a["ret"].alias("a"), b["ret"].alias("b")))))
+    sums = spans.select(F.inline(pairs)).groupBy("symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("a", "b").alias("both"), F.stddev_pop("a").alias("of_a"),
+        F.stddev_pop("b").alias("of_b"), ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("vary"))
+    ratio = F.try_divide("both", F.col("of_a") * F.col("of_b"))
+    return sums.where("n >= 2").select("symbol_a", "symbol_b", "n", F.when(
+        F.col("vary") & ratio.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).alias("correlation"))
+
+
+def total_return_index(daily: DataFrame) -> DataFrame:
+    """Daily closes chained with splits and dividends, from 1 on each symbol's first day.
+
+    ``daily`` has ``close``, ``split`` and ``dividend`` per symbol and day, each
+    null where there is none.  An event on a day without a close counts towards
+    the symbol's next day with one.  Windows hold a symbol's days, not its minutes.
+    """
+    ahead = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    due = daily.withColumn("_due", F.min(F.when(F.col("close").isNotNull(), F.col("day"))).over(ahead))
+    days = due.where(F.col("_due").isNotNull()).groupBy("symbol", F.col("_due").alias("day")).agg(
+        F.max("close").alias("close"), F.coalesce(F.product("split"), F.lit(1.0)).alias("split"),
+        F.coalesce(F.sum("dividend"), F.lit(0.0)).alias("dividend"))
+    w = Window.partitionBy("symbol").orderBy("day")
+    before = F.lag("close").over(w)
+    ratios = days.select(
+        "symbol", "day", "close", F.when(before.isNull(), 1.0).otherwise(F.col("split")).alias("split"),
+        F.when(before.isNull(), 0.0).otherwise(F.col("dividend")).alias("dividend"),
+        (F.col("split") * (F.col("close") + F.col("dividend")) / before).alias("ratio"))
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ratios.withColumn("total_return", F.product(F.coalesce("ratio", F.lit(1.0))).over(so_far))
+
+
 def moving_average_close(facts: DataFrame, bars: int = 20) -> DataFrame:
     """Mean close of each bar and the ``bars - 1`` before it, across days; null until they exist."""
     rows = facts.where(F.col("close").isNotNull()).select("symbol", "date", "close")

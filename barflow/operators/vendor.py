@@ -126,6 +126,24 @@ def quote_history(frames: DataFrame, lists: DataFrame, list_name: str = "watchli
     return final.select("date", "symbol", *settings.BAR_FIELDS, "fetched_at")
 
 
+def daily_closes_and_actions(frames: DataFrame, lists: DataFrame, list_name: str = "watchlist",
+                             tz: str = settings.EXCHANGE_TZ) -> DataFrame:
+    """Per list symbol and exchange day: the last close above 0, the product of splits and the sum of dividends.
+
+    Each is null on a day without any.  Of several fetches of a bar the latest
+    gives the close, and the latest that reports an event gives its value.
+    """
+    bars = (unpivot_frames(frames, keep_actions=True).withColumn("date", wall_clock(F.col("date"), tz))
+            .join(list_members(lists, list_name), "symbol", "left_semi"))
+    fetch = F.struct("fetched_at", "frame_id")
+    final = bars.groupBy("symbol", "date").agg(
+        F.max_by("close", fetch).alias("close"),
+        *[F.max_by(f, F.when(F.col(f) > 0, fetch)).alias(f) for f in settings.ACTION_FIELDS])
+    return final.groupBy("symbol", F.to_date("date").alias("day")).agg(
+        F.max_by("close", F.when(F.col("close") > 0, F.col("date"))).alias("close"),
+        F.product("stock_splits").alias("split"), F.sum("dividends").alias("dividend"))
+
+
 def frame_revisions(unpivoted: DataFrame) -> DataFrame:
     """Vendor bars whose values differ between fetches, with the first and last close."""
     values = F.struct(*[F.col(f) for f in settings.BAR_FIELDS])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow import settings
 from barflow.functions.codec import encode_bar
-from barflow.operators import bars, feed, vendor
+from barflow.operators import analytics, bars, feed, vendor
 from barflow.session import new_run_folder
 from barflow.sinks.tables import publish_messages
 from barflow.sources import tables
@@ -35,6 +35,17 @@ def bars_at_interval(spark, data_dir, minutes: int = 60):
     return bars.bars_at_interval(quote_history_scan(spark, data_dir), minutes)
 
 
+def total_return_index(spark, data_dir):
+    """Watchlist closes made comparable across splits and dividends."""
+    return analytics.total_return_index(vendor.daily_closes_and_actions(
+        tables.vendor_frames(spark, data_dir), tables.symbol_lists(spark, data_dir)))
+
+
+def return_correlation(spark, data_dir):
+    """How closely the minute returns of each pair of watchlist symbols move together."""
+    return analytics.return_correlation(analytics.minute_returns(quote_history_scan(spark, data_dir).where("close > 0")))
+
+
 def frame_revisions(spark, data_dir):
     return vendor.frame_revisions(vendor.unpivot_frames(tables.vendor_frames(spark, data_dir)))
 

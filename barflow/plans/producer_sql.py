@@ -117,3 +117,33 @@ WHERE g.passes AND CAST(q.date AS DATE) = CAST(g.target AS DATE)"""
 REPLAYED_FEED = f"""WITH {FRAME_CTES}, {_quotes('universe', 'quotes')}
 SELECT date + INTERVAL 16 MINUTE AS tick, date, symbol, close, high, low, open, volume FROM quotes
 WHERE second(date) = 0 AND (hour(date) * 60 + minute(date)) BETWEEN 539 AND 1019"""
+
+RETURN_CORRELATION = f"""WITH {FRAME_CTES}, {_quotes('watchlist', 'quotes')},
+spans AS (
+  SELECT symbol, date, lag(date) OVER w AS since, close / lag(close) OVER w - 1 AS ret
+  FROM quotes WHERE close > 0 WINDOW w AS (PARTITION BY symbol, CAST(date AS DATE) ORDER BY date))
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
+       CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS correlation
+FROM spans a JOIN spans b ON a.date = b.date AND a.since = b.since AND a.symbol < b.symbol
+GROUP BY ALL HAVING count(*) >= 2"""
+
+TOTAL_RETURN_INDEX = f"""WITH {FRAME_CTES}, {_quotes('watchlist', 'quotes')},
+closes AS (
+  SELECT symbol, CAST(date AS DATE) AS day, arg_max(close, date) AS close FROM quotes WHERE close > 0 GROUP BY ALL),
+spans AS (SELECT *, lag(day) OVER w AS since, lag(close) OVER w AS before FROM closes
+          WINDOW w AS (PARTITION BY symbol ORDER BY day)),
+reported AS (
+  SELECT symbol, CAST(timezone('Europe/Warsaw', date) AS DATE) AS day, date, dividends, NULL AS stock_splits,
+         fetched_at, frame_id FROM unpivoted WHERE dividends > 0
+  UNION ALL
+  SELECT symbol, CAST(timezone('Europe/Warsaw', date) AS DATE), date, NULL, stock_splits, fetched_at, frame_id
+  FROM unpivoted WHERE stock_splits > 0),
+events AS (
+  SELECT * FROM reported
+  QUALIFY row_number() OVER (PARTITION BY symbol, date, dividends IS NULL ORDER BY fetched_at DESC, frame_id DESC) = 1),
+ratios AS (
+  SELECT s.symbol, s.day, s.close, coalesce(product(e.stock_splits), 1) AS split, coalesce(sum(e.dividends), 0) AS dividend,
+         coalesce(product(e.stock_splits), 1) * (s.close + coalesce(sum(e.dividends), 0)) / s.before AS ratio
+  FROM spans s LEFT JOIN events e ON e.symbol = s.symbol AND e.day > s.since AND e.day <= s.day
+  GROUP BY s.symbol, s.day, s.close, s.before)
+SELECT *, product(coalesce(ratio, 1)) OVER (PARTITION BY symbol ORDER BY day) AS total_return FROM ratios"""

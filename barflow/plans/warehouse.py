@@ -54,6 +54,11 @@ def fact_upsert(spark, data_dir):
     return table.read(spark)
 
 
+def fact_version_history(spark, data_dir):
+    """Every version of each bar the feed published, so that a backtest sees what was known at the time."""
+    return facts.fact_versions(valid_records(spark, data_dir))
+
+
 def date_dim_build(spark, data_dir):
     return facts.date_dim(valid_records(spark, data_dir))
 

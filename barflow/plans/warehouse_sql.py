@@ -279,3 +279,13 @@ FROM star GROUP BY ALL"""
 DISTINCT_SYMBOLS_DAILY = f"""WITH {FEED_CTES}
 SELECT CAST(date AS DATE) AS day, count(*) AS records, count(DISTINCT symbol) AS est_symbols
 FROM valid GROUP BY ALL"""
+
+FACT_VERSIONS = f"""WITH {FEED_CTES},
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR (close, high, low, open, volume) IS DISTINCT FROM
+            (lag(close) OVER w, lag(high) OVER w, lag(low) OVER w, lag(open) OVER w, lag(volume) OVER w) AS started
+  FROM valid WINDOW w AS (PARTITION BY date, symbol ORDER BY kafka_ts, kafka_partition, kafka_offset))
+SELECT date, symbol, close, high, low, open, volume, row_number() OVER w AS version, kafka_ts AS known_from,
+       lead(kafka_ts) OVER w AS known_to
+FROM marked WHERE started
+WINDOW w AS (PARTITION BY date, symbol ORDER BY kafka_ts, kafka_partition, kafka_offset)"""
