@@ -12,7 +12,8 @@ from barflow.functions.text import norm_symbol, utrim
 from barflow.operators.common import latest_by, null_safe_equal
 
 
-def _norm_profiles(profiles: DataFrame) -> DataFrame:
+def profile_versions(profiles: DataFrame) -> DataFrame:
+    """Company profiles with symbols and exchange codes trimmed and upper-cased."""
     return profiles.select("profile_id", norm_symbol(F.col("symbol")).alias("symbol"), "name", "sector",
                            "industry", F.upper(utrim(F.col("exchange"))).alias("exchange"), "updated_at")
 
@@ -22,15 +23,19 @@ def stock_dim(profiles: DataFrame) -> DataFrame:
 
     A missing ``.WA`` is not added, and renames are not followed.
     """
-    return latest_by(_norm_profiles(profiles), ["symbol"], ["updated_at", "profile_id"],
+    return latest_by(profile_versions(profiles), ["symbol"], ["updated_at", "profile_id"],
                      ["name", "sector", "industry", "exchange"])
 
 
+def venue_versions(venues: DataFrame) -> DataFrame:
+    """Exchange venues with their codes trimmed and upper-cased."""
+    return venues.select(F.upper(utrim(F.col("exchange"))).alias("exchange"), "country", "currency",
+                         "updated_at", "venue_id")
+
+
 def exchange_dim(venues: DataFrame) -> DataFrame:
-    """One current row per exchange code, trimmed and upper-cased, from its latest version."""
-    keyed = venues.select(F.upper(utrim(F.col("exchange"))).alias("exchange"), "country", "currency",
-                          "updated_at", "venue_id")
-    return latest_by(keyed, ["exchange"], ["updated_at", "venue_id"], ["country", "currency"])
+    """One current row per exchange code, from its latest version."""
+    return latest_by(venue_versions(venues), ["exchange"], ["updated_at", "venue_id"], ["country", "currency"])
 
 
 def profile_history(profiles: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def profile_history(profiles: DataFrame) -> DataFrame:
     remaining version is valid until the next remaining one.
     """
     attrs = ["name", "sector", "industry", "exchange"]
-    p = _norm_profiles(profiles)
+    p = profile_versions(profiles)
     order = Window.partitionBy("symbol").orderBy("updated_at", "profile_id")
     prev = [F.lag(a).over(order) for a in attrs]
     first = F.row_number().over(order) == 1

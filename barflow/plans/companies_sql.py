@@ -31,3 +31,19 @@ SELECT profile_id, symbol, updated_at AS valid_from,
        lead(updated_at) OVER w AS valid_to, name, sector, industry, exchange,
        lead(updated_at) OVER w IS NULL AS is_current
 FROM k WHERE keep WINDOW w AS (PARTITION BY symbol ORDER BY updated_at, profile_id)"""
+
+
+def _quarterly(table: str, key: str, source: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, quarter_start, versions, keys - added AS rows_replaced, added AS rows_added,
+       sum(added) OVER (ORDER BY quarter_start) AS total_rows
+FROM (SELECT CAST(date_trunc('quarter', updated_at) AS DATE) AS quarter_start, count(*) AS versions,
+             count(DISTINCT key) AS keys, count(DISTINCT key) FILTER (WHERE quarter = first) AS added
+      FROM (SELECT *, date_trunc('quarter', updated_at) AS quarter,
+                   min(date_trunc('quarter', updated_at)) OVER (PARTITION BY key) AS first
+            FROM (SELECT {key} AS key, updated_at FROM {source}))
+      GROUP BY ALL)"""
+
+
+QUARTERLY_REFRESHES = (_quarterly("stock_info_dim", norm("symbol"), "company_profiles") + " UNION ALL "
+                       + _quarterly("exchange_info_dim", _TRIM_UPPER_EXCHANGE, "exchange_venues"))

@@ -124,6 +124,11 @@ class KeyedTable:
             parts.append(log.where(kept if last is None else kept & (F.col("batch_id") <= last)).drop("batch_id"))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
+    def batches_by_key(self, spark: SparkSession) -> DataFrame:
+        """Each key with ``batches``, the sorted ids of the logged batches that carried it."""
+        log = spark.read.parquet(self.log_path)
+        return log.groupBy(*self.keys).agg(F.array_sort(F.collect_set("batch_id")).alias("batches"))
+
     def read(self, spark: SparkSession, with_order: bool = False, within: DataFrame | None = None) -> DataFrame:
         """Latest row per key.
 
@@ -151,6 +156,16 @@ class KeyedTable:
         return last
 
 
+def stock_dim_table(path: str) -> KeyedTable:
+    """Companies keyed by symbol; the newest version wins."""
+    return KeyedTable(path, ["symbol"], ["name", "sector", "industry", "exchange"], ["updated_at", "profile_id"])
+
+
+def exchange_dim_table(path: str) -> KeyedTable:
+    """Exchanges keyed by code; the newest version wins."""
+    return KeyedTable(path, ["exchange"], ["country", "currency"], ["updated_at", "venue_id"])
+
+
 WAREHOUSE_DDL = {
     "stock_data_fact": "date TIMESTAMP_NTZ, symbol STRING, close DOUBLE, high DOUBLE, low DOUBLE, "
                        "open DOUBLE, volume DOUBLE",
