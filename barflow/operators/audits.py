@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow import settings
 from barflow.functions.clock import wall_to_instant
 from barflow.functions.codec import utf8_text
+from barflow.functions.text import norm_symbol
 
 
 def feed_latency(valid: DataFrame, tz: str = settings.EXCHANGE_TZ) -> DataFrame:
@@ -34,6 +35,34 @@ def late_records(latency: DataFrame, threshold_s: float = settings.LATE_THRESHOL
         (F.col("_order") == F.col("_first")).alias("first_seen"))
 
 
+def landed_by_day(records: DataFrame, rejects: DataFrame, current: DataFrame, stock: DataFrame,
+                  exchange: DataFrame) -> DataFrame:
+    """What became of the records that landed on each UTC day.
+
+    A record is rejected, current (its values are in the keyed facts) or
+    superseded by another one.  ``current`` is the keyed fact table with its
+    feed order; facts without a company, or with one but no exchange, are counted.
+    """
+    companies = stock.select(F.col("symbol").alias("_symbol"), F.col("exchange").alias("_code"))
+    venues = exchange.select(F.col("exchange").alias("_venue"))
+    facts = (current.select("kafka_ts", norm_symbol(F.col("symbol")).alias("symbol"))
+             .join(companies, F.col("symbol") == F.col("_symbol"), "left")
+             .join(venues, F.col("_code") == F.col("_venue"), "left"))
+
+    def marked(rows, **flags):
+        names = ("landed", "rejected", "current", "no_company", "no_exchange")
+        return rows.select(F.to_date("kafka_ts").alias("day"),
+                           *[flags.get(n, F.lit(False)).cast("bigint").alias(n) for n in names])
+
+    yes = F.lit(True)
+    known = F.col("_symbol").isNotNull()
+    rows = marked(records, landed=yes).union(marked(rejects, rejected=yes)).union(
+        marked(facts, current=yes, no_company=~known, no_exchange=known & F.col("_venue").isNull()))
+    sums = rows.groupBy("day").agg(*[F.sum(c).alias(c) for c in rows.columns[1:]])
+    return sums.select("day", "landed", "rejected", (F.col("landed") - F.col("rejected") - F.col("current"))
+                       .alias("superseded"), "current", "no_company", "no_exchange")
+
+
 def resend_audit(records: DataFrame) -> DataFrame:
     """Payloads sent more than once byte for byte."""
     sent = records.where(F.col("value").isNotNull() & (F.length("value") > 0))

@@ -5,7 +5,7 @@ column becomes a (field, code, value) row, NaN is dropped like null, and the
 fields are folded back per frame row and code.
 """
 
-from barflow.plans.warehouse_sql import norm
+from barflow.plans.warehouse_sql import COMPANY_CTES, STAR_CTE, norm
 
 FRAME_CTES = """
 cells AS (
@@ -89,6 +89,11 @@ DELAYED_FEED = f"""WITH {FRAME_CTES}, {_quotes('universe', 'quotes')}, {GATE_CTE
 SELECT g.run_id, g.tick, q.date, q.symbol, q.close, q.high, q.low, q.open, q.volume
 FROM gated g JOIN quotes q ON q.date = g.target WHERE g.passes"""
 
+PUBLISHED_STAR = f"""WITH {FRAME_CTES}, {_quotes('universe', 'quotes')}, {GATE_CTES},
+facts AS (SELECT * EXCLUDE fetched_at FROM quotes WHERE date IN (SELECT target FROM gated WHERE passes)),
+{COMPANY_CTES}, {STAR_CTE}
+SELECT * FROM star"""
+
 EMPTY_TICK_SLICES = f"""WITH {FRAME_CTES}, {_quotes('universe', 'quotes')}, {GATE_CTES}
 SELECT run_id, tick, target FROM gated WHERE passes AND target NOT IN (SELECT date FROM quotes)"""
 

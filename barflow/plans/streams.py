@@ -13,10 +13,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.operators.audits import landed_by_day
+from barflow.operators.dimensions import star_join
 from barflow.operators.messages import classify_messages, valid_bars
-from barflow.plans.producer import universe_quotes
+from barflow.plans.producer import publish_minute_feed, universe_quotes
 from barflow.session import new_run_folder
-from barflow.sources.tables import SCHEDULE_TICK_SCHEMA, StreamSource, feed_stream_source, landed_table_stream
+from barflow.sources.tables import (SCHEDULE_TICK_SCHEMA, StreamSource, company_profiles, exchange_venues, feed_records,
+                                    feed_stream_source, landed_table_stream, published_topic_source)
 from barflow.streaming import monitors
 from barflow.streaming.load import (WarehouseLayout, WarehouseLoad, date_keyed_table, deduplicated_dates,
                                     keyed_date_batch)
@@ -27,7 +30,8 @@ RECORD_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts", "topic", "value
 
 def run_warehouse_load(spark: SparkSession, source: StreamSource, root: str, append_store: bool = True,
                        keyed_store: bool = True, trigger: Trigger | None = None,
-                       database: str | None = None) -> WarehouseLoad:
+                       database: str | None = None, append_format: str = "parquet",
+                       append_options: dict | None = None) -> WarehouseLoad:
     """The loading job: decode, quarantine and load the feed into both stores.
 
     The tables are registered in ``database``, by default one of the load's
@@ -35,7 +39,7 @@ def run_warehouse_load(spark: SparkSession, source: StreamSource, root: str, app
     """
     database = database or f"dw_stock_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
     load = WarehouseLoad(source, WarehouseLayout(root, database), append_store, keyed_store,
-                         trigger or Trigger())
+                         trigger or Trigger(), append_format, append_options or {})
     load.run(spark)
     return load
 
@@ -45,6 +49,41 @@ def warehouse_stream_load(spark, data_dir):
     return load.keyed_facts(spark)
 
 
+def feed_to_warehouse(spark, data_dir):
+    """The whole path of the feed: publish the vendor's bars, load the topic, fill the dimensions, join the star."""
+    root = new_run_folder(spark, "feed-to-warehouse")
+    topic = f"{root}/topic"
+    if not publish_minute_feed(spark, data_dir, topic):
+        spark.createDataFrame([], "seq BIGINT, value BINARY").write.parquet(topic)
+    load = run_warehouse_load(spark, published_topic_source(topic), root)
+    load.load_dimensions(spark, company_profiles(spark, data_dir), exchange_venues(spark, data_dir))
+    return star_join(load.keyed_facts(spark), *load.dimensions(spark))
+
+
+def external_store_load(spark, data_dir, format: str = "orc", options: dict | None = None):
+    """Facts and calendar rows appended to the store that ``format`` and ``options`` name, and joined from there."""
+    root = new_run_folder(spark, "external-store")
+    load = run_warehouse_load(spark, feed_stream_source(data_dir), root, keyed_store=False, append_format=format,
+                              append_options=options)
+    dates = load.date_table(spark).withColumnRenamed("date", "trade_date")
+    return (load.fact_table(spark).join(dates, F.col("date") == F.col("datetime")).drop("datetime"))
+
+
+def daily_load_report(spark, data_dir):
+    """Account for every landed record, day by day; a warehouse whose tables do not add up is an error."""
+    load = run_warehouse_load(spark, feed_stream_source(data_dir), new_run_folder(spark, "load-report"))
+    load.load_dimensions(spark, company_profiles(spark, data_dir), exchange_venues(spark, data_dir))
+    current = load.layout.fact_keyed().read(spark, with_order=True)
+    report = landed_by_day(feed_records(spark, data_dir, ["kafka_ts"]), load.quarantine(spark), current,
+                           *load.dimensions(spark)).checkpoint()
+    valid, facts = report.agg(F.sum(F.col("superseded") + F.col("current")), F.sum("current")).first()
+    appended = load.fact_table(spark)
+    written = (appended.count(), appended.select("date", "symbol").distinct().count())
+    if (valid or 0, facts or 0) != written:
+        raise ValueError(f"{valid} valid records and {facts} facts landed, but the append table holds {written}")
+    return report
+
+
 def message_stream_scan(spark, data_dir):
     """Every record of the topic from the earliest offset, landed with its metadata and read back."""
     root = new_run_folder(spark, "topic-scan")

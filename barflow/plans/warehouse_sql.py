@@ -238,7 +238,7 @@ FROM d GROUP BY day"""
 
 _TRIMMED_EXCHANGE = f"upper(regexp_replace(exchange, {EDGE_WHITE_SPACE}, '', 'g'))"
 
-_STOCK = f"""
+COMPANY_CTES = f"""
 stock AS (
   SELECT symbol, name, sector, industry, exchange FROM (
     SELECT {norm('symbol')} AS symbol, name, sector, industry, {_TRIMMED_EXCHANGE} AS exchange,
@@ -250,7 +250,7 @@ venue AS (
            row_number() OVER (PARTITION BY {_TRIMMED_EXCHANGE} ORDER BY updated_at DESC, venue_id DESC) AS rn
     FROM exchange_venues) WHERE rn = 1)"""
 
-UNKNOWN_SYMBOLS = f"""WITH {FEED_CTES}, {_STOCK}
+UNKNOWN_SYMBOLS = f"""WITH {FEED_CTES}, {COMPANY_CTES}
 SELECT symbol, count(*) AS bars, min(date) AS first_date, max(date) AS last_date
 FROM facts WHERE {norm('symbol')} NOT IN (SELECT symbol FROM stock) GROUP BY symbol"""
 
@@ -262,17 +262,17 @@ star AS (
          minute(f.date)::INT AS minute, s.name, s.sector, s.industry, s.exchange, v.country, v.currency
   FROM facts f LEFT JOIN stock s ON s.symbol = NORM_FACT LEFT JOIN venue v ON v.exchange = s.exchange)"""
 
-_STAR_CTE = _STAR.replace("NORM_FACT", norm("f.symbol"))
+STAR_CTE = _STAR.replace("NORM_FACT", norm("f.symbol"))
 
-STAR_JOIN = f"""WITH {FEED_CTES}, {_STOCK}, {_STAR_CTE}
+STAR_JOIN = f"""WITH {FEED_CTES}, {COMPANY_CTES}, {STAR_CTE}
 SELECT * FROM star"""
 
-SECTOR_DAILY_TURNOVER = f"""WITH {FEED_CTES}, {_STOCK}, {_STAR_CTE}
+SECTOR_DAILY_TURNOVER = f"""WITH {FEED_CTES}, {COMPANY_CTES}, {STAR_CTE}
 SELECT trade_date, sector, coalesce(sum(close * volume), 0) AS turnover, sum(volume) AS volume,
        count(*) AS bars, count(DISTINCT symbol) AS symbols
 FROM star GROUP BY ALL"""
 
-EXCHANGE_DAILY_TURNOVER = f"""WITH {FEED_CTES}, {_STOCK}, {_STAR_CTE}
+EXCHANGE_DAILY_TURNOVER = f"""WITH {FEED_CTES}, {COMPANY_CTES}, {STAR_CTE}
 SELECT trade_date, exchange, currency, coalesce(sum(close * volume), 0) AS turnover, count(*) AS bars
 FROM star GROUP BY ALL"""
 
@@ -289,3 +289,24 @@ SELECT date, symbol, close, high, low, open, volume, row_number() OVER w AS vers
        lead(kafka_ts) OVER w AS known_to
 FROM marked WHERE started
 WINDOW w AS (PARTITION BY date, symbol ORDER BY kafka_ts, kafka_partition, kafka_offset)"""
+
+STORED_FACTS = f"""WITH {FEED_CTES}
+SELECT date, symbol, close, high, low, open, volume, CAST(date AS DATE) AS trade_date, year(date)::INT AS year,
+       month(date)::INT AS month, day(date)::INT AS day, quarter(date)::INT AS quarter, weekofyear(date)::INT AS week,
+       (dayofweek(date) + 1)::INT AS weekday, hour(date)::INT AS hour, minute(date)::INT AS minute,
+       floor(second(date))::INT AS second
+FROM valid"""
+
+LANDED_BY_DAY = f"""WITH {FEED_CTES}, {COMPANY_CTES},
+judged AS (
+  SELECT c.kafka_ts, c.reason, c.symbol, c.reason IS NULL AND row_number() OVER (
+           PARTITION BY c.reason IS NULL, c.date, c.symbol
+           ORDER BY c.kafka_ts DESC, c.kafka_partition DESC, c.kafka_offset DESC) = 1 AS current
+  FROM classified c)
+SELECT CAST(kafka_ts AS DATE) AS day, count(*) AS landed, count(reason) AS rejected,
+       count(*) FILTER (WHERE reason IS NULL AND NOT current) AS superseded,
+       count(*) FILTER (WHERE current) AS current,
+       count(*) FILTER (WHERE current AND s.symbol IS NULL) AS no_company,
+       count(*) FILTER (WHERE current AND s.symbol IS NOT NULL AND v.exchange IS NULL) AS no_exchange
+FROM judged j LEFT JOIN stock s ON s.symbol = """ + norm("j.symbol") + """ LEFT JOIN venue v ON v.exchange = s.exchange
+GROUP BY ALL"""

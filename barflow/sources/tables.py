@@ -77,7 +77,8 @@ class StreamSource:
     ``format`` is ``kafka`` for the topic itself, with the connector's options
     (``kafka.bootstrap.servers``, ``subscribe``); the Kafka columns are then
     renamed to the landed names.  Any file format reads a folder of landed
-    files instead.
+    files instead; ``columns`` are SQL expressions that give its rows the landed
+    names where they have others.
     """
 
     path: str | None = None
@@ -85,6 +86,7 @@ class StreamSource:
     schema: StructType | None = None
     options: dict = field(default_factory=dict)
     max_per_trigger: int | None = None
+    columns: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.format)
@@ -100,7 +102,15 @@ class StreamSource:
         opts = dict(self.options)
         if self.max_per_trigger:
             opts["maxFilesPerTrigger"] = str(self.max_per_trigger)
-        return reader.options(**opts).load(self.path)
+        files = reader.options(**opts).load(self.path)
+        return files.selectExpr(*self.columns) if self.columns else files
+
+
+def published_topic_source(path: str) -> StreamSource:
+    """The messages that the publishing job wrote to a folder, as topic records stamped with their file's time."""
+    return StreamSource(path=path, schema=StructType([StructField("seq", LongType()), StructField("value", BinaryType())]),
+                        columns=("0 AS kafka_partition", "seq AS kafka_offset",
+                                 "_metadata.file_modification_time AS kafka_ts", "value"))
 
 
 def landed_table_stream(data_dir: str, name: str, schema: StructType, max_files: int | None = None) -> StreamSource:
