@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow import settings
-from barflow.functions.codec import decode_frame, reject_reason, utf8_text
+from barflow.functions.codec import decode_frame, is_one_object, reject_reason, utf8_text
 
 RECORD_META = ("kafka_partition", "kafka_offset", "kafka_ts")
+# The names of a message's fields, in message order.
+MESSAGE_FIELDS = ("Date", "Symbol", "Close", "High", "Low", "Open", "Volume")
 BAR_COLUMNS = ("date", "symbol") + settings.BAR_FIELDS
 
 
@@ -41,5 +43,33 @@ def rejected_records(classified: DataFrame) -> DataFrame:
         *RECORD_META, "reason", utf8_text(F.col("value")).alias("raw"))
 
 
+def _repaired(raw: Column) -> Column:
+    """The payload with faults of form mended: a one-object array opened, field names in their case, numbers unquoted.
+
+    An unescaped quote before a name and a colon after it occur around field
+    names only, so no text value is touched.
+    """
+    inner = F.regexp_extract(raw, r"(?s)^[ \t\n\r]*\[(.*)\][ \t\n\r]*$", 1)
+    text = F.when(is_one_object(inner), inner).otherwise(raw)
+    for name in MESSAGE_FIELDS:
+        text = F.regexp_replace(text, rf'"(?i:{name})"(?=[ \t\n\r]*:)', f'"{name}"')
+    measures = "|".join(MESSAGE_FIELDS[2:])
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, rf'("(?:{measures})"[ \t\n\r]*:[ \t\n\r]*)"({number})"', "$1$2")
+
+
+def recovered_records(rejects: DataFrame) -> DataFrame:
+    """Rejected records that are valid bars once their form is mended, as decoded bars in their place on the topic.
+
+    A record in which two fields share one of the seven names stays rejected.
+    """
+    mended = rejects.select(*RECORD_META, _repaired(F.col("raw")).alias("text"))
+    keys = F.json_object_keys("text")
+    doubled = F.size(F.filter(keys, lambda k: k.isin(*MESSAGE_FIELDS))) > F.size(F.array_intersect(
+        keys, F.array(*[F.lit(n) for n in MESSAGE_FIELDS])))
+    single = mended.where(~F.coalesce(doubled, F.lit(False)))
+    return valid_feed(single.select(*RECORD_META, F.col("text").cast("binary").alias("value")))
+
+
 def valid_feed(records: DataFrame) -> DataFrame:
     return valid_bars(classify_messages(records))

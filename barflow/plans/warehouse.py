@@ -10,7 +10,7 @@ from barflow.functions.text import norm_symbol
 from barflow.operators import analytics, approx, audits, bars, dimensions, facts, messages
 from barflow.operators.vendor import list_members, quote_history
 from barflow.session import new_run_folder
-from barflow.sinks.tables import BatchAppendTable, KeyedTable
+from barflow.sinks.tables import BatchAppendTable, fact_keyed_table
 from barflow.sources import tables
 
 
@@ -47,13 +47,59 @@ def fact_append(spark, data_dir):
 
 def fact_upsert(spark, data_dir):
     """The keyed fact table: valid bars written to a change log keyed by (date, symbol), read as latest rows."""
-    table = KeyedTable(f"{new_run_folder(spark, 'fact-upsert')}/stock_data_fact", ["date", "symbol"],
-                       list(settings.BAR_FIELDS), list(settings.FEED_ORDER), partition_by=["day"])
+    table = fact_keyed_table(f"{new_run_folder(spark, 'fact-upsert')}/stock_data_fact")
     valid = valid_records(spark, data_dir).withColumn("day", F.to_date("date"))
     table.write_batch(valid, 0)
     return table.read(spark)
 
 
+def quarantine_recovery(spark, data_dir):
+    """Mend rejected records whose only fault is their form and merge them into the keyed facts.
+
+    Each takes its original place in feed order, so none replaces a newer
+    value; ``current`` tells which ones count now.  The rest stay quarantined.
+    """
+    root = new_run_folder(spark, "recovery")
+    rejected = F.col("reason").isNotNull()
+    classified = (messages.classify_messages(_records(spark, data_dir))
+                  .withColumn("value", F.when(rejected, F.col("value"))).checkpoint())
+    rejects = messages.rejected_records(classified)
+    recovered = messages.recovered_records(rejects).checkpoint()
+    table = fact_keyed_table(f"{root}/stock_data_fact")
+    for number, rows in enumerate((messages.valid_bars(classified), recovered)):
+        table.write_batch(rows.withColumn("day", F.to_date("date")), number)
+    place = ["kafka_partition", "kafka_offset"]
+    BatchAppendTable(f"{root}/quarantine").write_batch(rejects.join(recovered, place, "left_anti"), 0)
+    winners = table.read(spark, with_order=True).select(*place, F.lit(True).alias("_wins"))
+    return recovered.join(winners, place, "left").select(
+        *recovered.columns, F.coalesce("_wins", F.lit(False)).alias("current"))
+
+
+def keyed_fact_compaction(spark, data_dir):
+    """Fold each week's changes of the keyed facts into a snapshot and report what every compaction replaced."""
+    root = new_run_folder(spark, "compaction")
+    week = F.to_date(F.date_trunc("week", "kafka_ts"))
+    (valid_records(spark, data_dir).withColumn("day", F.to_date("date")).withColumn("week_start", week)
+     .write.partitionBy("week_start").parquet(f"{root}/valid"))
+    table = fact_keyed_table(f"{root}/stock_data_fact")
+    valid = spark.read.schema("kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, date TIMESTAMP_NTZ, "
+                              "symbol STRING, close DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, volume DOUBLE, "
+                              "day DATE, week_start DATE").parquet(f"{root}/valid")
+    runs = []
+    for number, (start,) in enumerate(valid.select("week_start").distinct().orderBy("week_start").collect()):
+        table.write_batch(valid.where(F.col("week_start") == start), number)
+        read_before = table.files_read(spark)
+        table.compact(spark)
+        runs.append((number, start, read_before))
+    weeks = spark.createDataFrame(runs, "batch_id INT, week_start DATE, files_replaced BIGINT")
+    if not runs:
+        return weeks.selectExpr("week_start", *[f"0L AS {c}" for c in ("keys", "rows_replaced", "rows_added", "snapshot_rows")],
+                                "files_replaced")
+    return weeks.join(table.batch_report(spark), "batch_id").select(
+        "week_start", (F.col("rows_replaced") + F.col("rows_added")).alias("keys"), "rows_replaced", "rows_added",
+        F.col("total_rows").alias("snapshot_rows"), "files_replaced")
+
+
 def fact_version_history(spark, data_dir):
     """Every version of each bar the feed published, so that a backtest sees what was known at the time."""
     return facts.fact_versions(valid_records(spark, data_dir))

@@ -310,3 +310,12 @@ SELECT CAST(kafka_ts AS DATE) AS day, count(*) AS landed, count(reason) AS rejec
        count(*) FILTER (WHERE current AND s.symbol IS NOT NULL AND v.exchange IS NULL) AS no_exchange
 FROM judged j LEFT JOIN stock s ON s.symbol = """ + norm("j.symbol") + """ LEFT JOIN venue v ON v.exchange = s.exchange
 GROUP BY ALL"""
+
+# The number of files is the store's own affair and is left out.
+WEEKLY_COMPACTIONS = f"""WITH {FEED_CTES},
+weeks AS (SELECT DISTINCT date, symbol, date_trunc('week', kafka_ts) AS week FROM valid),
+firsts AS (SELECT *, week = min(week) OVER (PARTITION BY date, symbol) AS added FROM weeks)
+SELECT CAST(week AS DATE) AS week_start, count(*) AS keys, count(*) FILTER (WHERE NOT added) AS rows_replaced,
+       count(*) FILTER (WHERE added) AS rows_added,
+       sum(count(*) FILTER (WHERE added)) OVER (ORDER BY week) AS snapshot_rows
+FROM firsts GROUP BY week"""

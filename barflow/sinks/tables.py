@@ -18,10 +18,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from barflow import settings
 from barflow.operators.common import latest_by
 
 
@@ -46,6 +47,12 @@ def _finished(spark: SparkSession, path: str, label: str) -> list[int]:
     return _numbers(spark, f"{path}/{label}=*/_SUCCESS")
 
 
+def _data_files(spark: SparkSession, folder: str) -> int:
+    """The files of a finished write, without its marker."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getFileCount() - 1
+
+
 @dataclass
 class BatchAppendTable:
     """An append-only table with exactly one copy of each batch."""
@@ -124,10 +131,24 @@ class KeyedTable:
             parts.append(log.where(kept if last is None else kept & (F.col("batch_id") <= last)).drop("batch_id"))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
-    def batches_by_key(self, spark: SparkSession) -> DataFrame:
-        """Each key with ``batches``, the sorted ids of the logged batches that carried it."""
-        log = spark.read.parquet(self.log_path)
-        return log.groupBy(*self.keys).agg(F.array_sort(F.collect_set("batch_id")).alias("batches"))
+    def batch_report(self, spark: SparkSession) -> DataFrame:
+        """Per logged batch with rows: how many keys it replaced and added, and the table's rows after it."""
+        carried = (spark.read.parquet(self.log_path).groupBy(*self.keys)
+                   .agg(F.array_sort(F.collect_set("batch_id")).alias("batches"))
+                   .select(F.posexplode("batches").alias("earlier", "batch_id")))
+        counts = carried.groupBy("batch_id").agg(F.count_if(F.col("earlier") > 0).alias("rows_replaced"),
+                                                 F.count_if(F.col("earlier") == 0).alias("rows_added"))
+        # One row per batch, so a single window is small.
+        so_far = Window.partitionBy(F.lit(0)).orderBy("batch_id")
+        return counts.withColumn("total_rows", F.sum("rows_added").over(so_far))
+
+    def files_read(self, spark: SparkSession) -> int:
+        """How many files a reader opens: the latest snapshot's and those of later batches."""
+        upto = max(_finished(spark, self.snapshot_path, "upto"), default=-1)
+        folders = [f"{self.log_path}/batch_id={b}" for b in _finished(spark, self.log_path, "batch_id") if b > upto]
+        if upto >= 0:
+            folders.append(f"{self.snapshot_path}/upto={upto}")
+        return sum(_data_files(spark, folder) for folder in folders)
 
     def read(self, spark: SparkSession, with_order: bool = False, within: DataFrame | None = None) -> DataFrame:
         """Latest row per key.
@@ -156,6 +177,12 @@ class KeyedTable:
         return last
 
 
+def fact_keyed_table(path: str) -> KeyedTable:
+    """Facts keyed by bar time and symbol, laid out by day; the last record in feed order wins."""
+    return KeyedTable(path, ["date", "symbol"], list(settings.BAR_FIELDS), list(settings.FEED_ORDER),
+                      partition_by=["day"])
+
+
 def stock_dim_table(path: str) -> KeyedTable:
     """Companies keyed by symbol; the newest version wins."""
     return KeyedTable(path, ["symbol"], ["name", "sector", "industry", "exchange"], ["updated_at", "profile_id"])

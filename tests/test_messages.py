@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions.codec import encode_bar
+from barflow.operators import messages
 from barflow.operators.messages import decode_messages, classify_messages, rejected_records
+from barflow.plans import warehouse
 from tests.conftest import data_dir
 from tests.plain_decoder import decode, reason
 
@@ -114,3 +116,30 @@ def test_encode_then_decode_returns_the_bar(spark):
     text = json.loads(enc.first().value.decode())
     assert list(text) == ["Date", "Symbol", "Close", "High", "Low", "Open", "Volume"]
     assert text["Date"] == 1705314600000
+
+
+def test_rejected_records_are_recovered_when_only_their_form_is_wrong(spark):
+    # Made-up payloads, partly malformed on purpose.
+    good = '{"Date": 1705312800000, "Symbol": "A", "Close": 1.5}'
+    payloads = {
+        1: f" [{good}] ", 2: good.upper(), 3: good.replace("1.5", '"-1.5e0"'), 4: f"[{good}, {good}]", 5: f"[[{good}]]",
+        6: good.replace("1.5", '"1,5"'), 7: good.replace("1.5", '"01"'), 8: good.replace("Date", "date"),
+        9: good.replace('"Close"', '"close": 2, "Close"').replace("Date", "date"), 10: "", 11: "no json",
+        12: '{"date": 1705312800000, "SYMBOL": "\\"close\\": \\"1\\"", "extra": {"close": "1"}}',
+        13: good.replace('"A"', "7").replace("Date", "date"),
+    }
+    records = spark.createDataFrame([(0, k, dt.datetime(2024, 1, 15), v.encode()) for k, v in payloads.items()],
+                                    "kafka_partition int, kafka_offset long, kafka_ts timestamp, value binary")
+    rejects = messages.rejected_records(messages.classify_messages(records))
+    assert rejects.count() == len(payloads)
+    found = {r.kafka_offset: (r.symbol, r.close) for r in messages.recovered_records(rejects).collect()}
+    assert found == {1: ("A", 1.5), 2: ("A", 1.5), 3: ("A", -1.5), 8: ("A", 1.5), 12: ('"close": "1"', None)}
+
+
+def test_a_recovered_record_replaces_no_newer_value(spark):
+    found = warehouse.quarantine_recovery(spark, data_dir("sf0.01"))
+    valid = warehouse.valid_records(spark, data_dir("sf0.01"))
+    order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+    last = valid.unionByName(found.drop("current")).groupBy("date", "symbol").agg(F.max(order).alias("last"))
+    checked = found.join(last, ["date", "symbol"]).where(F.col("current") != (F.col("last") == order))
+    assert found.count() > 0 and checked.isEmpty()
