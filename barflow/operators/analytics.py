@@ -32,21 +32,24 @@ def vwap_daily(facts: DataFrame) -> DataFrame:
                       "volume", "bars")
 
 
-def minute_returns(facts: DataFrame) -> DataFrame:
-    """Each bar's simple return against the symbol's previous bar with a close on the same day."""
+def _returns_within_days(facts: DataFrame) -> DataFrame:
     rows = facts.where(F.col("close").isNotNull()).withColumn("_day", _day())
     w = Window.partitionBy("symbol", "_day").orderBy("date")
     prev_close = F.lag("close").over(w)
-    return rows.select("symbol", "date", F.lag("date").over(w).alias("prev_date"), "close",
+    return rows.select("symbol", "_day", "date", F.lag("date").over(w).alias("prev_date"), "close",
                        F.when(prev_close != 0, F.col("close") / prev_close - 1).alias("ret"))
 
 
-def rolling_volatility(returns: DataFrame, bars: int = 20) -> DataFrame:
+def minute_returns(facts: DataFrame) -> DataFrame:
+    """Each bar's simple return against the symbol's previous bar with a close on the same day."""
+    return _returns_within_days(facts).drop("_day")
+
+
+def rolling_volatility(facts: DataFrame, bars: int = 20) -> DataFrame:
     """Sample standard deviation of the last ``bars`` returns of the day, null until all of them exist."""
     w = Window.partitionBy("symbol", "_day").orderBy("date").rowsBetween(-(bars - 1), 0)
-    rows = returns.withColumn("_day", _day())
-    return rows.select("symbol", "date",
-                       F.when(F.count("ret").over(w) == bars, F.stddev_samp("ret").over(w)).alias("vol20"))
+    return _returns_within_days(facts).select(
+        "symbol", "date", F.when(F.count("ret").over(w) == bars, F.stddev_samp("ret").over(w)).alias("vol20"))
 
 
 def return_correlation(returns: DataFrame) -> DataFrame:
@@ -237,9 +240,9 @@ def symbol_coverage(facts: DataFrame, members: DataFrame) -> DataFrame:
 def unknown_symbols(facts: DataFrame, stock: DataFrame) -> DataFrame:
     """Fact symbols, as stored, that match no company once trimmed and upper-cased."""
     known = stock.select(F.col("symbol").alias("_k")).distinct()
-    unmatched = facts.join(known, norm_symbol(F.col("symbol")) == F.col("_k"), "left_anti")
-    return unmatched.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"),
-                                           F.max("date").alias("last_date"))
+    seen = facts.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"),
+                                       F.max("date").alias("last_date"))
+    return seen.join(known, norm_symbol(F.col("symbol")) == F.col("_k"), "left_anti")
 
 
 def reconcile(feed_facts: DataFrame, vendor: DataFrame) -> DataFrame:
@@ -247,18 +250,22 @@ def reconcile(feed_facts: DataFrame, vendor: DataFrame) -> DataFrame:
 
     Only (symbol, day) pairs that both sides cover are compared.
     ``feed_facts`` must already hold one row per normalised (date, symbol).
+    Both sides are laid on top of each other, so one shuffle by symbol and day
+    serves the comparison of days and of minutes.
     """
-    measures = list(settings.BAR_FIELDS)
-    f = feed_facts.select("date", "symbol", *[F.col(m).alias(f"f_{m}") for m in measures]) \
-        .withColumn("day", _day())
-    v = vendor.select("date", "symbol", *[F.col(m).alias(f"v_{m}") for m in measures]).withColumn("day", _day())
-    pairs = f.select("symbol", "day").distinct().join(v.select("symbol", "day").distinct(), ["symbol", "day"])
-    f = f.join(pairs, ["symbol", "day"], "left_semi").withColumn("_f", F.lit(True))
-    v = v.join(pairs, ["symbol", "day"], "left_semi").withColumn("_v", F.lit(True))
-    both = f.drop("day").join(v.drop("day"), ["date", "symbol"], "full_outer")
-    same = null_safe_equal([F.col(f"f_{m}") for m in measures], [F.col(f"v_{m}") for m in measures])
-    status = (F.when(F.col("_f").isNull(), F.lit("vendor_only"))
-              .when(F.col("_v").isNull(), F.lit("feed_only"))
-              .when(same, F.lit("match")).otherwise(F.lit("mismatch")))
-    return both.select("date", "symbol", status.alias("status"), F.col("f_close").alias("feed_close"),
-                       F.col("v_close").alias("vendor_close"))
+    values = F.struct(*settings.BAR_FIELDS)
+    kind = feed_facts.select(values).schema[0].dataType
+
+    def side(rows, name):
+        return rows.select("symbol", _day().alias("day"), "date",
+                           *[(values if n == name else F.lit(None)).cast(kind).alias(n) for n in ("feed", "vendor")])
+
+    whole_day = Window.partitionBy("symbol", "day")
+    rows = side(feed_facts, "feed").union(side(vendor, "vendor")).withColumn(
+        "_both", F.max(F.col("feed").isNotNull()).over(whole_day) & F.max(F.col("vendor").isNotNull()).over(whole_day))
+    minutes = rows.where("_both").groupBy("symbol", "day", "date").agg(
+        F.first("feed", ignorenulls=True).alias("feed"), F.first("vendor", ignorenulls=True).alias("vendor"))
+    status = (F.when(F.col("feed").isNull(), "vendor_only").when(F.col("vendor").isNull(), "feed_only")
+              .when(F.col("feed") == F.col("vendor"), "match").otherwise("mismatch"))
+    return minutes.select("date", "symbol", status.alias("status"), F.col("feed.close").alias("feed_close"),
+                          F.col("vendor.close").alias("vendor_close"))

@@ -62,13 +62,10 @@ def minute_slice(bars: DataFrame, target) -> DataFrame:
     return bars.where(F.col("date") == F.lit(text).cast("timestamp_ntz"))
 
 
-def retried_minutes(runs: DataFrame, gated: DataFrame) -> DataFrame:
+def retried_minutes(runs: DataFrame) -> DataFrame:
     """Scheduled minutes that ran more than once, with how many runs passed and how many targets they had."""
-    logical = runs.select("run_id", "logical_ts").dropDuplicates(["run_id"])
-    joined = gated.join(logical, "run_id")
-    return (joined.groupBy("dag_id", "logical_ts")
-            .agg(F.count_distinct("run_id").alias("runs"),
-                 F.count_distinct(F.when(F.col("passes"), F.col("run_id"))).alias("passing"),
+    return (session_gate(runs, keep=("dag_id", "logical_ts")).groupBy("dag_id", "logical_ts")
+            .agg(F.count(F.lit(1)).alias("runs"), F.count_if("passes").alias("passing"),
                  F.count_distinct("target").alias("targets"))
             .where(F.col("runs") >= 2))
 

@@ -79,8 +79,7 @@ def empty_tick_slices(spark, data_dir):
 
 
 def retried_ticks(spark, data_dir):
-    runs = tables.schedule_ticks(spark, data_dir)
-    return feed.retried_minutes(runs, feed.session_gate(runs))
+    return feed.retried_minutes(tables.schedule_ticks(spark, data_dir))
 
 
 def tick_gaps(spark, data_dir):

@@ -5,7 +5,7 @@ column becomes a (field, code, value) row, NaN is dropped like null, and the
 fields are folded back per frame row and code.
 """
 
-from barflow.plans.warehouse_sql import COMPANY_CTES, STAR_CTE, norm
+from barflow.plans.warehouse_sql import COMPANY_CTES, FEED_CTES, STAR_CTE, norm
 
 FRAME_CTES = """
 cells AS (
@@ -94,6 +94,20 @@ facts AS (SELECT * EXCLUDE fetched_at FROM quotes WHERE date IN (SELECT target F
 {COMPANY_CTES}, {STAR_CTE}
 SELECT * FROM star"""
 
+RECONCILED_MINUTES = f"""WITH {FEED_CTES}, {FRAME_CTES}, {_quotes('watchlist', 'quotes')},
+feed AS (
+  SELECT * FROM (SELECT * REPLACE ({norm('symbol')} AS symbol) FROM valid)
+  QUALIFY row_number() OVER (PARTITION BY date, symbol
+                             ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1),
+shared AS (SELECT symbol, CAST(date AS DATE) AS day FROM feed INTERSECT SELECT symbol, CAST(date AS DATE) FROM quotes)
+SELECT coalesce(f.date, q.date) AS date, coalesce(f.symbol, q.symbol) AS symbol,
+       CASE WHEN f.date IS NULL THEN 'vendor_only' WHEN q.date IS NULL THEN 'feed_only'
+            WHEN (f.close, f.high, f.low, f.open, f.volume) IS NOT DISTINCT FROM
+                 (q.close, q.high, q.low, q.open, q.volume) THEN 'match' ELSE 'mismatch' END AS status,
+       f.close AS feed_close, q.close AS vendor_close
+FROM feed f FULL JOIN quotes q ON f.date = q.date AND f.symbol = q.symbol
+WHERE (coalesce(f.symbol, q.symbol), CAST(coalesce(f.date, q.date) AS DATE)) IN (SELECT (symbol, day) FROM shared)"""
+
 EMPTY_TICK_SLICES = f"""WITH {FRAME_CTES}, {_quotes('universe', 'quotes')}, {GATE_CTES}
 SELECT run_id, tick, target FROM gated WHERE passes AND target NOT IN (SELECT date FROM quotes)"""
 

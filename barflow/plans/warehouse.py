@@ -122,7 +122,7 @@ def minute_returns(spark, data_dir):
 
 
 def rolling_volatility(spark, data_dir):
-    return analytics.rolling_volatility(analytics.minute_returns(keyed_facts(spark, data_dir)))
+    return analytics.rolling_volatility(keyed_facts(spark, data_dir))
 
 
 def moving_average_close(spark, data_dir):
@@ -162,7 +162,9 @@ def feed_latency(spark, data_dir):
 
 
 def late_records(spark, data_dir, threshold_s: float = settings.LATE_THRESHOLD_S):
-    return audits.late_records(audits.feed_latency(valid_records(spark, data_dir)), threshold_s)
+    # Read twice: for each bar's first record and for the late ones.
+    latency = audits.feed_latency(valid_records(spark, data_dir)).checkpoint()
+    return audits.late_records(latency, threshold_s)
 
 
 def resend_audit(spark, data_dir):
@@ -222,7 +224,8 @@ def facts_by_current_symbol(spark, data_dir):
 
 def feed_vendor_reconciliation(spark, data_dir):
     """Warehouse facts, keyed by normalised symbol, against the watchlist's final vendor bars."""
+    lists = tables.symbol_lists(spark, data_dir)
     valid = valid_records(spark, data_dir).withColumn("symbol", norm_symbol(F.col("symbol")))
-    feed = facts.upsert_facts(valid)
-    vendor = quote_history(tables.vendor_frames(spark, data_dir), tables.symbol_lists(spark, data_dir))
+    feed = facts.upsert_facts(valid.join(list_members(lists, "watchlist"), "symbol", "left_semi"))
+    vendor = quote_history(tables.vendor_frames(spark, data_dir), lists)
     return analytics.reconcile(feed, vendor)

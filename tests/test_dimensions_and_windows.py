@@ -5,8 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barflow.operators.common import with_predecessors
-from barflow.operators.dimensions import resolve_renames
+from barflow.operators.dimensions import facts_by_current_symbol, resolve_renames
 from barflow.plans import companies
+from barflow.sinks.tables import exchange_dim_table
 from tests.conftest import data_dir
 
 
@@ -77,3 +78,29 @@ def test_block_layout_gives_the_same_trailing_window(spark):
     a = sorted((r.symbol, r.date, round(r.s, 9), r.n) for r in got.collect())
     b = sorted((r.symbol, r.date, round(r.s, 9), r.n) for r in ref.collect())
     assert a == b
+
+
+def test_facts_take_the_current_ticker(spark):
+    resolution = resolve_renames(_profiles(spark, [("B", "A", 1), ("C", "B", 2), ("M", "N", 1), ("N", "M", 2)]))
+    facts = spark.createDataFrame([(dt.datetime(2024, 1, 15), s, 1.0, 2.0) for s in (" a", "B", "C", "M", "Z")],
+                                  "date timestamp_ntz, symbol string, close double, volume double")
+    found = {r.symbol: r.current_symbol for r in facts_by_current_symbol(facts, resolution).collect()}
+    assert found == {" a": "C", "B": "C", "C": "C", "M": "M", "Z": "Z"}
+
+
+def test_an_older_version_replaces_no_newer_one_in_a_dimension(spark, scratch):
+    table = exchange_dim_table(f"{scratch}/exchanges")
+    for batch, (country, day) in enumerate([("old", 2), ("new", 3), ("older", 1)]):
+        table.write_batch(spark.createDataFrame([("X", country, "PLN", dt.datetime(2024, 1, day), batch)],
+                                                "exchange string, country string, currency string, "
+                                                "updated_at timestamp, venue_id long"), batch)
+    assert [r.country for r in table.read(spark).collect()] == ["new"]
+
+
+def test_listing_and_universe_differ_by_their_own_symbols(spark):
+    import pyarrow.parquet as pq
+    listed = {r.symbol.strip().upper() for r in companies.symbol_list_refresh(spark, data_dir("sf0.01")).collect()}
+    members = {r["symbol"].strip().upper() for r in pq.read_table(f"{data_dir('sf0.01')}/symbol_lists.parquet").to_pylist()
+               if r["list_name"] == "universe" and r["removed_at"] is None}
+    found = {(r.symbol, r.side) for r in companies.listing_universe_diff(spark, data_dir("sf0.01")).collect()}
+    assert found == {(s, "listing_only") for s in listed - members} | {(s, "universe_only") for s in members - listed}

@@ -12,7 +12,7 @@ from barflow.operators.messages import decode_messages
 from barflow.plans import producer, streams, warehouse
 from barflow.sources.tables import FEED_RECORD_SCHEMA, StreamSource
 from barflow.streaming import monitors
-from barflow.streaming.sinks import Trigger, await_all, start_batches
+from barflow.streaming.sinks import Trigger, await_all, start_batches, start_file_append
 from tests.conftest import data_dir
 from tests.sqlcheck import duck
 
@@ -60,6 +60,18 @@ def test_watermarked_dates_are_unique_and_known(spark):
     assert got.exceptAll(warehouse.date_dim_build(spark, data_dir(SF))).isEmpty()
 
 
+def test_latency_quantiles_lie_near_the_exact_ones(spark):
+    latencies = warehouse.feed_latency(spark, data_dir(SF)).groupBy(F.to_date("date").alias("day")).agg(
+        F.sort_array(F.collect_list("latency_s")).alias("sorted"))
+    rows = warehouse.approx_latency_quantiles(spark, data_dir(SF)).join(latencies, "day").collect()
+    assert rows
+    for r in rows:
+        assert r.n == len(r.sorted) and r.max_s == r.sorted[-1]
+        for share, value in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            at, slack = share * r.n, 2 + r.n // 1000
+            assert r.sorted[max(0, int(at) - slack)] <= value <= r.sorted[min(r.n - 1, int(at) + slack)]
+
+
 def _message(t, sym, close):
     # A made-up feed message.
     ms = int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
@@ -178,3 +190,16 @@ def test_compaction_keeps_the_keyed_rows(spark, scratch):
     load.compact_keyed(spark)
     assert _rows(load.keyed_facts(spark)) == before_facts
     assert _rows(load.keyed_dates(spark)) == before_dates
+
+
+def test_bar_times_behind_the_watermark_are_dropped(spark, scratch):
+    start = dt.datetime(2024, 1, 15, 10)
+    times = [start, start + dt.timedelta(days=5), start + dt.timedelta(hours=1), start + dt.timedelta(days=5, hours=1)]
+    for i, t in enumerate(times):
+        spark.createDataFrame([(0, i, t, "topic", None, _message(t, "A", 1.0))], FEED_RECORD_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/topic")
+        source = StreamSource(path=f"{scratch}/topic", schema=FEED_RECORD_SCHEMA)
+        seen = monitors.watermarked_dates(source.read(spark), "1 day")
+        await_all([start_file_append(seen, f"{scratch}/dates", f"{scratch}/checkpoint", Trigger(), "late_dates")])
+    found = {r.datetime for r in spark.read.parquet(f"{scratch}/dates").collect()}
+    assert found == {times[0], times[1], times[3]}
