@@ -67,16 +67,17 @@ def rake(tokens: np.ndarray, cells: list[np.ndarray], targets: list[np.ndarray],
     """Weights under which the cells' tokens add up to the target shares of every marginal.
 
     ``cells`` gives each cell's value number per marginal.  Marginals that
-    contradict each other end at the last round's compromise.
+    contradict each other end at the last round's compromise.  Cells without
+    tokens cannot help to meet a target and keep weight 1.
     """
-    weights, total = np.ones(len(tokens)), tokens.sum()
+    weights, total, filled = np.ones(len(tokens)), tokens.sum(), tokens > 0
     for _ in range(rounds):
         worst = 0.0
         for values, target in zip(cells, targets):
             now = np.bincount(values, tokens * weights, len(target))
             ratio = np.divide(target * total, now, out=np.ones(len(target)), where=now > 0)
             worst = max(worst, float(np.abs(ratio - 1).max(initial=0)))
-            weights *= ratio[values]
+            weights[filled] *= ratio[values[filled]]
         if worst < tolerance:
             break
     return weights

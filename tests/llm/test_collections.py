@@ -127,6 +127,9 @@ def test_raked_weights_meet_every_marginal(spark, odd, empty):
     weighted = tokens * mixing.rake(tokens, cells, targets)
     for values, target in zip(cells, targets):
         assert np.allclose(np.bincount(values, weighted) / 100, target, atol=1e-5)
+    # A source without a single word in one language, and targets that cannot both be met.
+    torn = mixing.rake(np.array([10., 0., 10., 30.]), cells, [np.array([.9, .1]), np.array([.2, .8])])
+    assert np.isfinite(torn).all() and torn[1] == 1
     rows = mixing.source_mix(read_table(spark, data_dir("sf0.1"), "documents")).toPandas()
     share = rows["tokens"] * rows["weight"] / (rows["tokens"] * rows["weight"]).sum()
     kept = rows[rows["selected"]]
