@@ -93,25 +93,14 @@ def tick_outages(runs: DataFrame, run_type: str = "scheduled") -> DataFrame:
 def as_of_bars(gated: DataFrame, quotes: DataFrame) -> DataFrame:
     """For each passing run and symbol, the latest bar at or before the target on the target's day.
 
-    Runs are paired only with the symbols that have bars on the target's day
-    (an equi-join on the day), then merged with the bars into one time line
-    per (symbol, day); a running ``last`` over that line finds each run's bar.
-    No run is ever paired with all bars of a day.
+    The bars of a symbol's day, at most one per minute, are gathered into one
+    array; runs meet those arrays by day and take their bar from each.
     """
     runs = gated.where("passes").select("run_id", "target", F.to_date("target").alias("_day"))
-    bars = quotes.select("symbol", "date", "close", F.to_date("date").alias("_day"))
-    symbol_days = bars.select("symbol", "_day").distinct()
-    probes = runs.join(symbol_days, "_day").select(
-        "symbol", "_day", F.col("target").alias("_t"), F.lit(1).alias("_kind"), "run_id", "target",
-        F.lit(None).cast("struct<bar_date:timestamp_ntz,close:double>").alias("_bar"))
-    marks = bars.select(
-        "symbol", "_day", F.col("date").alias("_t"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("timestamp_ntz").alias("target"),
-        F.struct(F.col("date").alias("bar_date"), F.col("close").alias("close")).alias("_bar"))
-    w = (Window.partitionBy("symbol", "_day").orderBy("_t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    line = probes.unionByName(marks).withColumn("_last", F.last("_bar", ignorenulls=True).over(w))
-    found = line.where((F.col("_kind") == 1) & F.col("_last").isNotNull())
+    days = (quotes.groupBy("symbol", F.to_date("date").alias("_day"))
+            .agg(F.collect_list(F.struct(F.col("date").alias("bar_date"), "close")).alias("_bars")))
+    latest = F.array_max(F.filter("_bars", lambda bar: bar["bar_date"] <= F.col("target")))
+    found = runs.join(days, "_day").withColumn("_last", latest).where("_last IS NOT NULL")
     return found.select(
         "run_id", "symbol", "target", F.col("_last.bar_date").alias("bar_date"),
         F.col("_last.close").alias("close"),

@@ -14,6 +14,7 @@ snapshot in a new folder, so readers never see a half-written table.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -212,6 +213,18 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> list[
     return list(WAREHOUSE_DDL)
 
 
+def replace_rows(rows: DataFrame, database: str, name: str, location: str) -> None:
+    """Make ``rows`` the content of a warehouse table.
+
+    They go to a new folder below ``location``, and the table then points
+    there, so a reader sees the old rows or the new ones and no file is
+    overwritten.
+    """
+    folder = f"{location}/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(folder)
+    rows.sparkSession.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{folder}'")
+
+
 def publish_messages(messages: DataFrame, path: str | None = None, format: str = "parquet",
                      options: dict | None = None) -> bool:
     """Append messages to the topic table in one distributed write.

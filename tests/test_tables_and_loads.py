@@ -86,6 +86,22 @@ def test_append_sinks_take_a_format(spark, scratch):
     assert glob.glob(f"{scratch}/load/warehouse/stock_data_fact/*.orc") and load.fact_table(spark).count() > 0
 
 
+def test_dimension_tables_show_the_current_rows_in_sql(spark, scratch):
+    from barflow.sources.tables import company_profiles, exchange_venues
+    from barflow.streaming.load import WarehouseLayout, WarehouseLoad
+    load = WarehouseLoad(StreamSource(), WarehouseLayout(f"{scratch}/load", "dw_dimensions"))
+    profiles, venues = (read(spark, data_dir("sf0.001")) for read in (company_profiles, exchange_venues))
+    load.load_dimensions(spark, profiles, venues)
+    before = spark.table("dw_dimensions.stock_info_dim").collect()
+    assert sorted(before) == sorted(load.dimensions(spark)[0].collect()) and before
+    renamed = profiles.withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 YEAR")) \
+        .withColumn("industry", F.lit("Mining"))
+    load.load_dimensions(spark, renamed, venues, batch_id=1)
+    after = spark.table("dw_dimensions.stock_info_dim")
+    assert after.count() == len(before) and after.where("industry = 'Mining'").count() == len(before)
+    assert spark.table("dw_dimensions.exchange_info_dim").count() == load.dimensions(spark)[1].count() > 0
+
+
 def keyed(scratch):
     return KeyedTable(f"{scratch}/table", ["k"], ["v"], ["n"], partition_by=["day"])
 
