@@ -155,7 +155,7 @@ class SkipChainField:
 
     def fit(self, mentions: Mentions, steps: int = 200, rate: float = 0.5, decay: float = 0.02) -> SkipChainField:
         """Maximise the pseudo-likelihood of the patterns' labels, each given those of its linked mentions."""
-        if not mentions.places:
+        if not mentions.known:
             return self
         x, y = np.array(mentions.features, float), np.array(mentions.known)
         goal = np.eye(LABELS)[y]
@@ -200,12 +200,33 @@ class SkipChainField:
 
 
 def trained_field(docs: DataFrame, sample: int = 10_000) -> SkipChainField:
-    """A field fitted to what the patterns find in about ``sample`` documents."""
-    texts = sampled_documents(docs, sample).where(F.col("text").rlike("[0-9@]")).select("text").collect()
-    mentions = Mentions()
-    for number, text in enumerate(sorted(row["text"] for row in texts)):
-        mentions.add(number, text, base_spans(text))
-    return SkipChainField().fit(mentions)
+    """A field fitted to what the patterns find in about ``sample`` documents.
+
+    Tasks send the mentions' features, labels and links, never the texts.
+    """
+    def described(batches):
+        link = pa.list_(pa.list_(pa.int32()))
+        kinds = {"features": pa.list_(pa.list_(pa.float32())), "known": pa.list_(pa.int32()), "chain": link, "skip": link}
+        for batch in batches:
+            found = []
+            for value in batch.column(0):
+                text, mentions = value.as_py(), Mentions()
+                mentions.add(0, text, base_spans(text))
+                found.append(mentions)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([getattr(m, name) for m in found], kind) for name, kind in kinds.items()], list(kinds))
+
+    texts = sampled_documents(docs, sample).where(F.col("text").rlike("[0-9@]")).select("text")
+    rows = map_batches(texts, described, "features array<array<float>>, known array<int>, "
+                                         "chain array<array<int>>, skip array<array<int>>").where("size(known) > 0")
+    every = Mentions()
+    for features, known, *links in sorted(map(tuple, rows.collect())):
+        first = len(every.known)
+        every.features += features
+        every.known += known
+        for all_links, own in zip((every.chain, every.skip), links):
+            all_links += [(a + first, b + first) for a, b in own]
+    return SkipChainField().fit(every)
 
 
 def personal_data(docs: DataFrame, field: SkipChainField, certainty: float = 0.9) -> DataFrame:
