@@ -88,4 +88,5 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh and sample all documents so that sources, languages and topics meet their targets."""
     return mixing.source_mix(read_table(spark, data_dir, "documents")).select(
-        "document.doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "selected")
+        "document.doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "selected",
+        "shortfall")

@@ -2,16 +2,17 @@
 
 Documents fall into cells by source, language and topic.  Raking scales the
 cells' token weights until each of the three marginals meets its target; a
-document is then sampled with its cell's calibrated probability.
+document is then sampled with its cell's calibrated probability.  The token
+budget sets how much is kept, so a rare value cannot thin out the others.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,20 @@ from barflow.llm.common import checkpointed, map_batches, text_or_empty
 TOPICS = 16
 WORD_BUCKETS = 1024
 MARGINS = ("source", "lang", "topic")
-# Most values of a marginal with a target of their own; the rest share the target of POOLED.
-VALUES_PER_MARGIN = 200
-POOLED, UNKNOWN = "(pooled)", "(unknown)"
+UNKNOWN = "(unknown)"
 
 
 @dataclass(frozen=True)
 class Mix:
-    """Targets follow the corpus's own shares raised to a power: 1 keeps them, 0 makes all values equal."""
+    """Targets follow the corpus's own shares raised to a power: 1 keeps them, 0 makes all values equal.
+
+    ``kept`` is the token budget, as a part of the corpus's tokens.
+    """
 
     source: float = 0.7
     lang: float = 0.8
     topic: float = 0.9
+    kept: float = 0.5
 
 
 def described(docs: DataFrame, carried: list[str]) -> DataFrame:
@@ -62,62 +65,102 @@ def described(docs: DataFrame, carried: list[str]) -> DataFrame:
     return map_batches(rows, read, f"document {kind}, source string, lang string, topic string, tokens long")
 
 
-def rake(tokens: np.ndarray, cells: list[np.ndarray], targets: list[np.ndarray], tolerance: float = 1e-6,
-         rounds: int = 1000) -> np.ndarray:
-    """Weights under which the cells' tokens add up to the target shares of every marginal.
+def cells_of(rows: DataFrame) -> DataFrame:
+    """The tokens of each combination of source, language and topic, with weight 1."""
+    return checkpointed(rows.groupBy(*MARGINS).agg(F.sum("tokens").cast("double").alias("tokens"))
+                        .withColumn("weight", F.lit(1.0)))
+
+
+def _margin_sums(cells: DataFrame, margin: str, power: float, cap: float) -> DataFrame:
+    """Per value: its target as a relative ``share``, its tokens in cells at the cap (``whole``) and below it (``open``)."""
+    capped, weighted = F.col("weight") >= cap, F.col("tokens") * F.col("weight")
+    return cells.where("tokens > 0").groupBy(margin).agg(
+        F.pow(F.sum("tokens"), F.lit(power)).alias("share"), F.sum(weighted).alias("weighted"),
+        F.sum(F.when(capped, F.col("tokens") * cap).otherwise(0.0)).alias("whole"),
+        F.sum(F.when(capped, 0.0).otherwise(weighted)).alias("open"))
+
 
-    ``cells`` gives each cell's value number per marginal.  Marginals that
-    contradict each other end at the last round's compromise.  Cells without
-    tokens cannot help to meet a target and keep weight 1.
+def _level(sums: DataFrame, budget: float) -> tuple[float, float]:
+    """Tokens per unit of share at which the values meet the budget together, and how far the worst value is from it.
+
+    Values without open cells cannot grow; the others use up what they leave.
+    """
+    growing, reached = F.col("open") > 0, (F.col("whole") + F.col("open")) / F.col("share")
+    spent, shares, least, most = sums.agg(
+        F.sum(F.when(growing, 0.0).otherwise(F.col("whole"))), F.sum(F.when(growing, F.col("share"))),
+        F.min(F.when(growing, reached)), F.max(reached)).first()
+    if not shares or budget <= spent:
+        return 0.0, 0.0
+    level = (budget - spent) / shares
+    return level, max(1 - least / level, most / level - 1)
+
+
+def rake(cells: DataFrame, mix: Mix, budget: float, cap: float = math.inf, tolerance: float = 1e-5,
+         rounds: int = 1000) -> DataFrame:
+    """The cells with weights under which their tokens add up to ``budget`` and to the target shares of every marginal.
+
+    No cell counts with more than ``cap`` times its tokens.  Values that cannot
+    meet their target under the cap are used whole, and the others share what
+    they leave.  Marginals that contradict each other end at a compromise, once
+    a round no longer brings them closer.  Cells without tokens keep their weight.
     """
-    weights, total, filled = np.ones(len(tokens)), tokens.sum(), tokens > 0
+    before = math.inf
     for _ in range(rounds):
-        worst = 0.0
-        for values, target in zip(cells, targets):
-            now = np.bincount(values, tokens * weights, len(target))
-            ratio = np.divide(target * total, now, out=np.ones(len(target)), where=now > 0)
-            worst = max(worst, float(np.abs(ratio - 1).max(initial=0)))
-            weights[filled] *= ratio[values[filled]]
-        if worst < tolerance:
+        worst, kept = 0.0, []
+        for margin in MARGINS:
+            sums = _margin_sums(cells, margin, getattr(mix, margin), cap).persist()
+            kept.append(sums)
+            level, off = _level(sums, budget)
+            worst, want = max(worst, off), F.col("share") * level
+            ratio = (F.when(F.lit(level == 0), 1.0)
+                     .when((F.col("open") > 0) & (want > F.col("whole")), (want - F.col("whole")) / F.col("open"))
+                     .when((F.col("open") > 0) | (want < F.col("whole")), want / F.col("weighted")).otherwise(1.0))
+            scaled = F.when(F.col("tokens") > 0, F.col("weight") * F.col("ratio")).otherwise(F.col("weight"))
+            cells = cells.join(sums.select(margin, ratio.alias("ratio")), margin, "left").select(
+                *MARGINS, "tokens", scaled.alias("weight"))
+        cells = checkpointed(cells)
+        for sums in kept:
+            sums.unpersist()
+        if worst < tolerance or abs(before - worst) < tolerance * worst:
             break
-    return weights
+        before = worst
+    return cells
+
 
+def calibrated(cells: DataFrame, mix: Mix) -> DataFrame:
+    """The cells with ``weight``, ``probability`` and ``shortfall``.
 
-def _pooled(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    The weights meet all targets.  The probabilities do so as far as the cells'
+    tokens reach, and keep ``mix.kept`` of all tokens; ``shortfall`` is the
+    largest part of its target that the source, language or topic of a cell
+    misses because it has too few tokens.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
+    weighed = rake(cells, mix, total)
+    budget = mix.kept * total
+    drawn = rake(weighed.withColumn("weight", F.col("weight") * mix.kept), mix, budget, cap=1.0)
+    found = drawn.select(*MARGINS, F.least(F.lit(1.0), "weight").alias("probability"))
+    missing = []
     for margin in MARGINS:
-        largest = (cells.groupBy(margin).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), margin)
-                   .limit(VALUES_PER_MARGIN).collect())
-        rows = rows.withColumn(margin, F.when(F.col(margin).isin([r[margin] for r in largest]), F.col(margin))
-                               .otherwise(POOLED))
-    return rows
+        sums = _margin_sums(drawn, margin, getattr(mix, margin), 1.0)
+        shares = sums.agg(F.sum("share")).first()[0] or 1.0
+        missed = 1 - (F.col("whole") + F.col("open")) / (F.col("share") * (budget / shares))
+        short = F.when(F.col("open") == 0, F.greatest(missed, F.lit(0.0))).otherwise(0.0)
+        found = found.join(sums.select(margin, short.alias(f"{margin}_short")), margin, "left")
+        missing.append(F.coalesce(f"{margin}_short", F.lit(0.0)))
+    return checkpointed(weighed.join(found, list(MARGINS)).select(
+        *MARGINS, "weight", "probability", F.greatest(*missing).alias("shortfall")))
 
 
 def mixed(rows: DataFrame, mix: Mix = Mix(), seed: int = 1) -> DataFrame:
-    """The described rows with ``weight``, ``probability`` and whether the document is ``selected``.
+    """The described rows with their cell's calibration and whether the document is ``selected``.
 
-    The highest weight becomes probability 1, so the targets hold in
-    expectation.  Selection depends on the document's id alone: rows that
-    repeat an id stay or go together.
+    Selection depends on the document's id alone: rows that repeat an id and
+    lie in one cell stay or go together.
     """
-    sums = checkpointed(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
-    pooled = _pooled(rows, sums)
-    cells = _pooled(sums, sums).groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).toPandas()
-    numbers, targets = [], []
-    tokens = cells["tokens"].to_numpy(float)
-    for margin in MARGINS:
-        values, _ = pd.factorize(cells[margin], sort=True)
-        share = np.bincount(values, tokens) ** getattr(mix, margin) if len(cells) else np.zeros(0)
-        numbers.append(values)
-        targets.append(share / max(share.sum(), 1e-300))
-    weights = rake(tokens, numbers, targets)
-    filled = weights[tokens > 0].max(initial=0) or 1.0
-    cells["weight"], cells["probability"] = weights, np.minimum(1.0, weights / filled)
-    spark = rows.sparkSession
-    table = spark.createDataFrame(list(cells[[*MARGINS, "weight", "probability"]].itertuples(index=False, name=None)),
-                                  "source string, lang string, topic string, weight double, probability double")
     draw = F.shiftrightunsigned(F.xxhash64(F.col("document.doc_id"), F.lit(seed)), 11) / float(1 << 53)
-    # The table has at most VALUES_PER_MARGIN + 1 sources and languages for each topic that occurs.
-    return pooled.join(F.broadcast(table), list(MARGINS)).withColumn("selected", draw < F.col("probability"))
+    return (rows.join(calibrated(cells_of(rows), mix), list(MARGINS))
+            .withColumn("selected", draw < F.col("probability")))
 
 
 def source_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:

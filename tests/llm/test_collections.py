@@ -120,16 +120,29 @@ def test_best_matches_equal_brute_force(spark):
     assert [(r.query_id, r.vec_id) for r in few] == [(0, 1)]
 
 
+def marginal(cells, margin, column="weight"):
+    """The share of each value in the weighted tokens."""
+    weighted = cells["tokens"] * cells[column]
+    return (weighted.groupby(cells[margin]).sum() / weighted.sum()).to_dict()
+
+
+def targets(cells, margin, power):
+    shares = cells.groupby(margin)["tokens"].sum() ** power
+    return (shares / shares.sum()).to_dict()
+
+
 def test_raked_weights_meet_every_marginal(spark, odd, empty):
-    tokens = np.array([10., 40., 20., 30.])
-    cells = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
-    targets = [np.array([.5, .5]), np.array([.3, .7])]
-    weighted = tokens * mixing.rake(tokens, cells, targets)
-    for values, target in zip(cells, targets):
-        assert np.allclose(np.bincount(values, weighted) / 100, target, atol=1e-5)
+    def cells(tokens):
+        return spark.createDataFrame([(f"s{i // 2}", f"l{i % 2}", "t", t, 1.0) for i, t in enumerate(tokens)],
+                                     "source string, lang string, topic string, tokens double, weight double")
+
+    mix = mixing.Mix(source=0.0, lang=0.5, topic=1.0)
+    found = mixing.rake(cells([10., 40., 20., 30.]), mix, 100.0).toPandas()
+    for margin in mixing.MARGINS:
+        assert marginal(found, margin) == pytest.approx(targets(found, margin, getattr(mix, margin)), abs=1e-5)
     # A source without a single word in one language, and targets that cannot both be met.
-    torn = mixing.rake(np.array([10., 0., 10., 30.]), cells, [np.array([.9, .1]), np.array([.2, .8])])
-    assert np.isfinite(torn).all() and torn[1] == 1
+    torn = mixing.rake(cells([10., 0., 10., 1000.]), mixing.Mix(source=0.0, lang=1.0), 1020.0).toPandas()
+    assert np.isfinite(torn["weight"]).all() and torn["weight"][torn["tokens"] == 0].tolist() == [1]
     rows = mixing.source_mix(read_table(spark, data_dir("sf0.1"), "documents")).toPandas()
     share = rows["tokens"] * rows["weight"] / (rows["tokens"] * rows["weight"]).sum()
     kept = rows[rows["selected"]]
@@ -139,6 +152,31 @@ def test_raked_weights_meet_every_marginal(spark, odd, empty):
     assert mixing.mixed_documents(odd).columns == odd.columns and mixing.mixed_documents(empty).count() == 0
 
 
+def test_a_tiny_source_does_not_thin_out_the_others(spark):
+    rows = spark.range(4000).select(
+        F.struct(F.col("id").alias("doc_id")).alias("document"), F.concat(F.lit("s"), F.col("id") % 4).alias("source"),
+        F.concat(F.lit("l"), F.floor(F.col("id") / 4) % 2).alias("lang"), F.lit("t").alias("topic"), F.lit(100).alias("tokens"))
+    tiny = spark.createDataFrame([((9999,), "tiny", "l0", "t", 100)], rows.schema)
+    found = mixing.mixed(rows.union(tiny), mixing.Mix(kept=0.6)).toPandas()
+    assert found["selected"].mean() == pytest.approx(0.6, abs=0.03)
+    assert (found["tokens"] * found["probability"]).sum() == pytest.approx(0.6 * found["tokens"].sum(), rel=1e-3)
+    rare = found[found["source"] == "tiny"].iloc[0]
+    assert rare["probability"] == 1 and rare["selected"]
+    assert rare["shortfall"] == pytest.approx(1 - 1 / (0.6 * rare["weight"]), abs=1e-3)
+    assert (found["shortfall"][found["source"] != "tiny"] == 0).all()
+
+
+def test_each_of_many_sources_meets_its_own_target(spark):
+    rows = spark.range(9000).select(
+        F.struct(F.col("id").alias("doc_id")).alias("document"),
+        F.concat(F.lit("host"), F.floor(F.sqrt(F.col("id") * 10))).alias("source"),
+        F.concat(F.lit("l"), F.col("id") % 2).alias("lang"), F.lit("t").alias("topic"), F.lit(10).alias("tokens"))
+    mix = mixing.Mix(kept=0.2)
+    found = mixing.mixed(rows, mix).toPandas()
+    assert found["source"].nunique() == rows.select("source").distinct().count() > 250
+    assert marginal(found, "source") == pytest.approx(targets(found, "source", mix.source), rel=1e-3)
+
+
 def test_the_pipeline_takes_odd_and_empty_tables(spark, odd, empty, scratch):
     for name, docs in (("odd", odd), ("empty", empty)):
         docs.write.parquet(f"{scratch}/{name}/documents.parquet")
