@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from barflow.llm.common import sampled_documents, text_or_empty
 ASSIGN = (r"(?:(?i)password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
-IDENTIFIER = r"[A-Za-z0-9+/_=-]{16,}"
+IDENTIFIER = r"[A-Za-z0-9+/_=-]{12,}"
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "struct<start:int,order:int,kind:string,end:int,value:string>"
 
@@ -113,7 +114,9 @@ def log_odds_table(samples: DataFrame) -> list[float]:
     """For each pair of characters, how much likelier the second is after the first in random strings (log-ratio).
 
     ``samples`` has ``value`` and ``random``.  Counts are smoothed by one; an
-    unseen first character says nothing.
+    unseen first character says nothing.  Neither do the signs that part paths
+    and formulas as well as base 64, nor a character that repeats, as in rules
+    and placeholders.
     """
     pairs = samples.select("random", F.explode(_transitions(F.col("value"))).alias("pair"))
     counts: dict[bool, dict[int, int]] = {True: defaultdict(int), False: defaultdict(int)}
@@ -125,7 +128,9 @@ def log_odds_table(samples: DataFrame) -> list[float]:
         return [math.log((found.get(a * WIDTH + b, 0) + 1) / (firsts[a] + WIDTH))
                 for a in range(WIDTH) for b in range(WIDTH)]
 
-    return [r - o for r, o in zip(logs(counts[True]), logs(counts[False]))]
+    silent = {ALPHABET.index(c) + 1 for c in "+/="}
+    return [0.0 if a == b or silent & {a, b} else r - o for (a, b), r, o in zip(
+        product(range(WIDTH), repeat=2), logs(counts[True]), logs(counts[False]))]
 
 
 def log_odds(value: Column, table: list[float]) -> Column:
@@ -138,7 +143,7 @@ def secret_spans(docs: DataFrame, table: list[float]) -> DataFrame:
     """Each document in ``document``, its ``base`` spans by fixed patterns and the ``added`` ones by the models.
 
     Spans are structs of start and end (code points, end exclusive), kind and
-    value.  Added spans have letters and digits and touch no base span.
+    value.  Added spans touch no base span.
     """
     found = _matches(docs, {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": IDENTIFIER})
 
@@ -147,9 +152,11 @@ def secret_spans(docs: DataFrame, table: list[float]) -> DataFrame:
 
     base = F.concat(kept("assign", ASSIGN, lambda v: F.length(_assigned(v)) >= 12),
                     kept("access", ACCESS, lambda v: F.length(v) >= 18), kept("hex", HEX, lambda v: F.lit(True)))
-    mixed = F.filter("random_found", lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
-    random = F.when(F.size(mixed) > 0, kept("random", IDENTIFIER, lambda v: (
-        v.rlike("[0-9]") & v.rlike("[A-Za-z]") & (log_odds(v, table) >= MIN_LOG_ODDS))))
+
+    def likely(value):
+        return log_odds(value, table) >= MIN_LOG_ODDS
+
+    random = F.when(F.exists("random_found", likely), kept("random", IDENTIFIER, likely))
     none = F.array().cast(f"array<{SPAN}>")
     placed = found.select("document", "text", base.alias("base"), F.coalesce(random, none).alias("candidates"))
     apart = F.filter("candidates", lambda c: ~F.exists(
