@@ -7,8 +7,8 @@ its probability.  A document's score is the sum of the log-probabilities of
 all its words.
 
 Word counts are taken over the whole corpus.  The network learns from every
-document: each pass masks one word in ``MASK_EVERY``, each task trains a copy on
-its own documents, and Spark averages the copies by the words they saw.
+document: each pass masks every word once, each task trains a copy on its own
+documents, and Spark averages the copies by the words they saw.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ BUCKETS = 1 << 18
 CLASSES = 128
 HIDDEN = 32
 REACH = 2
-MASK_EVERY = 8
 BATCH = 1024
 RATE = 0.1
 OFFSETS = tuple(o for o in range(-REACH, REACH + 1) if o)
@@ -116,12 +115,18 @@ class WindowNetwork:
         error[np.arange(len(targets)), targets] -= 1
         error /= len(targets)
         back = (error @ self.outputs.T) * (1 - hidden ** 2)
-        inputs = [np.eye(CLASSES, dtype=np.float32)[classes].T @ back for classes in neighbours]
+        inputs = [_summed_by_class(classes, back) for classes in neighbours]
         slope = np.concatenate([np.stack(inputs).ravel(), back.sum(0), (hidden.T @ error).ravel(), error.sum(0)])
         self.squares += slope ** 2
         self.weights -= RATE * slope / np.sqrt(self.squares)
 
 
+def _summed_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class."""
+    places = classes[:, None].astype(np.int64) * HIDDEN + np.arange(HIDDEN)
+    return np.bincount(places.ravel(), rows.ravel(), CLASSES * HIDDEN).reshape(CLASSES, HIDDEN).astype(np.float32)
+
+
 def _windows(classes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The classes around each position, one row per offset; 0 beyond the text's edges."""
     padded = np.concatenate([np.zeros(REACH, classes.dtype), classes, np.zeros(REACH, classes.dtype)])
@@ -133,10 +138,10 @@ def _joined(windows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
 
 
 def trained_network(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) -> WindowNetwork:
-    """A network trained on masked words of every document."""
+    """A network trained on every word of every document, each masked once in a pass."""
     network = WindowNetwork()
     network.prior[:] = vocabulary.log_prior
-    for number in range(passes):
+    for _ in range(passes):
         start = network.weights
 
         def trained(batches):
@@ -144,12 +149,13 @@ def trained_network(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) ->
             for batch in batches:
                 for text in batch.column(0):
                     classes = vocabulary.classes[word_buckets(text.as_py())]
-                    masked = np.arange((len(classes) + number) % MASK_EVERY, len(classes), MASK_EVERY)
-                    waiting.append((_windows(classes, masked), classes[masked]))
-                    ready += len(masked)
-                    if ready >= BATCH:
-                        own.learn(*_joined(waiting))
-                        waiting, ready, seen = [], 0, seen + ready
+                    for i in range(0, len(classes), BATCH):
+                        masked = np.arange(i, min(i + BATCH, len(classes)))
+                        waiting.append((_windows(classes, masked), classes[masked]))
+                        ready += len(masked)
+                        if ready >= BATCH:
+                            own.learn(*_joined(waiting))
+                            waiting, ready, seen = [], 0, seen + ready
             if ready:
                 own.learn(*_joined(waiting))
                 seen += ready
