@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import (language, mixing, near_duplicates, packing, personal_data, pseudo_likelihood, quality,
-                         secret_scan, sharding, top_k)
+from barflow.llm import (language, mixing, near_duplicates, packing, personal_data, pseudo_likelihood, quality, resampling,
+                         secret_scan, sharding, top_k, toxicity, vector_codes)
 from barflow.sources.tables import read_table
 
 
@@ -90,3 +92,27 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.source_mix(read_table(spark, data_dir, "documents")).select(
         "document.doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "selected",
         "shortfall")
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to eight codebook indexes and report what that loses, per vector and per label."""
+    vectors = vector_codes.whole_vectors(read_table(spark, data_dir, "embeddings"), scale=4096)
+    rows, codebooks = vector_codes.compressed(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return rows.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                       F.lit(digest).alias("codebooks_sha256"))
+
+
+def resample_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts and draw a twentieth of them by weight."""
+    found = resampling.resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                                 percent=5, min_words=20, seed=42)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model learnt on four fifths of the labelled documents."""
+    docs, labels = read_table(spark, data_dir, "documents", ["doc_id", "text"]), read_table(spark, data_dir, "labels")
+    model = toxicity.trained(toxicity.labelled_sample(docs, labels.where(~language.held_out())))
+    return toxicity.scored(docs, model).select("doc_id", language.held_out().alias("held_out"), "score",
+                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
