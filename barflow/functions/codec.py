@@ -52,14 +52,18 @@ def epoch_ms_text_to_wall(ms_text: Column) -> Column:
 
 
 def is_one_object(text: Column) -> Column:
-    """Whether the text is a single JSON object with nothing but white space around it.
+    """Whether the text can only be a single JSON object with nothing but white space around it.
 
-    The parser stops at the object's end.  Set as the only element of an array
-    and as one field among others, the text fits both only if nothing follows.
+    The parser stops at the object's end, so this has to be settled before.  In
+    an ordinary message the only closing brace is the last character; if it
+    parses at all, nothing follows.  Any other text is set as the only element
+    of an array and as one field among others, and fits both only if nothing
+    follows.
     """
+    flat = text.rlike(r"^[ \t\n\r]*\{[^}]*\}[ \t\n\r]*\z")
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     closed = F.get_json_object(F.concat(F.lit('{"a":'), text, F.lit(',"b":1}')), "$.b") == "1"
-    return F.coalesce(text.rlike(r"^\s*\{") & alone & closed, F.lit(False))
+    return F.coalesce(F.when(flat, True).otherwise(text.rlike(r"^\s*\{") & alone & closed), F.lit(False))
 
 
 def parse_message(value: Column) -> Column:

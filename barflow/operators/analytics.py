@@ -8,6 +8,8 @@ task.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,3 +271,46 @@ def reconcile(feed_facts: DataFrame, vendor: DataFrame) -> DataFrame:
               .when(F.col("feed") == F.col("vendor"), "match").otherwise("mismatch"))
     return minutes.select("date", "symbol", status.alias("status"), F.col("feed.close").alias("feed_close"),
                           F.col("vendor.close").alias("vendor_close"))
+
+
+def turnover_cube(star: DataFrame) -> DataFrame:
+    """Turnover per currency for each subset of month, exchange and sector; ``level`` tells which of them are totalled.
+
+    Bars are first added up per symbol at the finest level, so the subtotals
+    repeat few rows.
+    """
+    axes = ["month", "exchange", "sector"]
+    finest = star.select("currency", F.to_date(F.date_trunc("month", "trade_date")).alias("month"), "exchange", "sector",
+                         "symbol", (F.col("close") * F.col("volume")).alias("value")).groupBy(
+        "currency", *axes, "symbol").agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("bars"))
+    subsets = [["currency", *kept] for size in range(4) for kept in combinations(axes, size)]
+    return finest.groupingSets(subsets, "currency", *axes).agg(
+        F.grouping_id("currency", *axes).cast("int").alias("level"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("turnover"), F.sum("bars").alias("bars"),
+        F.count_distinct("symbol").alias("symbols")).select("level", "currency", *axes, "turnover", "bars", "symbols")
+
+
+def reversals(facts: DataFrame, n: int = 3) -> DataFrame:
+    """Bars between a fall and a rise of at least ``n`` steps each (``bottom``), or a rise and a fall (``top``).
+
+    Steps in one direction are gathered into one row per series, and each series
+    is compared with the one before it.  Windows hold one day of one symbol.
+    """
+    day = Window.partitionBy("symbol", "day").orderBy("date")
+    bar = F.struct("date", "close")
+    steps = (facts.where(F.col("close").isNotNull()).withColumn("day", F.to_date("date"))
+             .select("symbol", "day", "date", bar.alias("to"), F.lag(bar).over(day).alias("since"))
+             .where(F.col("since").isNotNull())
+             .withColumn("way", F.when(F.col("to.close") > F.col("since.close"), 1)
+                         .when(F.col("to.close") < F.col("since.close"), -1).otherwise(0)))
+    turned = F.coalesce(F.lag("way").over(day) != F.col("way"), F.lit(False)).cast("int")
+    series = (steps.withColumn("turned", turned).withColumn("series", F.sum("turned").over(day))
+              .groupBy("symbol", "day", "series", "way")
+              .agg(F.count(F.lit(1)).alias("steps"), F.min("since").alias("since"), F.max("to").alias("to")))
+    before = F.lag(F.struct("way", "steps", "since")).over(Window.partitionBy("symbol", "day").orderBy("series"))
+    return (series.withColumn("before", before)
+            .where((F.col("way") * F.col("before.way") == -1) & (F.col("steps") >= n) & (F.col("before.steps") >= n))
+            .select("symbol", F.col("since.date").alias("date"), F.when(F.col("way") == 1, "bottom").otherwise("top").alias("kind"),
+                    F.col("since.close").alias("close"), F.col("before.since.date").alias("start_date"),
+                    F.col("before.since.close").alias("start_close"), F.col("to.date").alias("end_date"),
+                    F.col("to.close").alias("end_close")))

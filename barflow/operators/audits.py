@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow import settings
@@ -11,12 +11,16 @@ from barflow.functions.codec import utf8_text
 from barflow.functions.text import norm_symbol
 
 
+def latency_seconds(date: Column, tz: str = settings.EXCHANGE_TZ) -> Column:
+    """Seconds from a bar's start on the exchange clock to its record's broker time."""
+    return (F.unix_micros("kafka_ts") - F.unix_micros(wall_to_instant(date, tz))) / 1e6
+
+
 def feed_latency(valid: DataFrame, tz: str = settings.EXCHANGE_TZ) -> DataFrame:
     """Seconds from each bar's start, as a UTC instant, to its record's broker time."""
     bar_utc = wall_to_instant(F.col("date"), tz)
     return valid.select("kafka_partition", "kafka_offset", "date", "symbol", bar_utc.alias("bar_utc"),
-                        ((F.unix_micros("kafka_ts") - F.unix_micros(bar_utc)) / 1e6).alias("latency_s"),
-                        "kafka_ts")
+                        latency_seconds(F.col("date"), tz).alias("latency_s"), "kafka_ts")
 
 
 def late_records(latency: DataFrame, threshold_s: float = settings.LATE_THRESHOLD_S) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import settings
+from barflow.functions.clock import wall_clock
 from barflow.functions.codec import encode_bar
 from barflow.operators import analytics, bars, feed, vendor
 from barflow.session import new_run_folder
@@ -60,14 +61,25 @@ def tick_session_gate(spark, data_dir, open_hm=settings.SESSION_OPEN, close_hm=s
 
 
 def minute_slice(spark, data_dir, target=None):
-    """Bars of one exchange minute; by default the latest minute the frames hold."""
-    quotes = quote_history_scan(spark, data_dir)
-    if target is None:
-        target = quotes.agg(F.max("date")).first()[0]
-        if target is None:
-            return quotes.limit(0)
-    day = str(target)[:10]
-    return feed.minute_slice(quote_history_scan(spark, data_dir, start_date=day, end_date=day), target)
+    """Bars of one exchange minute; by default the latest minute the frames hold.
+
+    The latest day is found from the frames' bar times alone, and only that
+    day's bars are unpivoted.  Should it have no bar of the list, the search goes on before it.
+    """
+    if target is not None:
+        day = str(target)[:10]
+        return feed.minute_slice(quote_history_scan(spark, data_dir, start_date=day, end_date=day), target)
+    times = tables.vendor_frames(spark, data_dir).select(wall_clock(F.col("bar_start")).alias("wall"), "bar_start")
+    last = times.agg(F.max(F.to_date("wall"))).first()[0]
+    while last is not None:
+        quotes = quote_history_scan(spark, data_dir, start_date=str(last), end_date=str(last))
+        latest = quotes.agg(F.max("date")).first()[0]
+        if latest is not None:
+            return feed.minute_slice(quotes, latest)
+        # The zone's offset is less than a day, so the bound on the instant leaves out no earlier day.
+        last = (times.where(F.col("bar_start") < F.to_timestamp(F.date_add(F.lit(str(last)), 1)))
+                .where(F.to_date("wall") < F.lit(str(last)).cast("date")).agg(F.max(F.to_date("wall"))).first()[0])
+    return quote_history_scan(spark, data_dir).limit(0)
 
 
 def delayed_minute_feed(spark, data_dir):

@@ -166,3 +166,12 @@ ratios AS (
   FROM spans s LEFT JOIN events e ON e.symbol = s.symbol AND e.day > s.since AND e.day <= s.day
   GROUP BY s.symbol, s.day, s.close, s.before)
 SELECT *, product(coalesce(ratio, 1)) OVER (PARTITION BY symbol ORDER BY day) AS total_return FROM ratios"""
+
+
+DELIVERED_RUNS = f"""WITH {FEED_CTES}, {GATE_CTES},
+opened AS (SELECT DISTINCT g.run_id, g.target, date_trunc('minute', t.started_at) AS opens
+           FROM gated g JOIN schedule_ticks t USING (run_id) WHERE g.passes)
+SELECT o.run_id, o.target, count(v.kafka_ts) FILTER (WHERE v.kafka_ts < o.opens + INTERVAL 5 MINUTE) AS on_time,
+       count(v.kafka_ts) FILTER (WHERE v.kafka_ts >= o.opens + INTERVAL 5 MINUTE) AS late, min(v.kafka_ts) AS first_arrival
+FROM opened o LEFT JOIN valid v ON v.date = o.target AND v.kafka_ts >= o.opens AND v.kafka_ts < o.opens + INTERVAL 24 HOUR
+GROUP BY ALL"""

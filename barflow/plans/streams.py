@@ -18,20 +18,20 @@ from barflow.operators.dimensions import star_join
 from barflow.operators.messages import classify_messages, valid_bars
 from barflow.plans.producer import publish_minute_feed, universe_quotes
 from barflow.session import new_run_folder
+from barflow.sinks.tables import BatchAppendTable
 from barflow.sources.tables import (SCHEDULE_TICK_SCHEMA, StreamSource, company_profiles, exchange_venues, feed_records,
                                     feed_stream_source, landed_table_stream, published_topic_source)
-from barflow.streaming import monitors
+from barflow.streaming import monitors, watch
 from barflow.streaming.load import (WarehouseLayout, WarehouseLoad, date_keyed_table, deduplicated_dates,
                                     keyed_date_batch)
-from barflow.streaming.sinks import Trigger, await_all, start_batches, start_file_append, start_keyed
+from barflow.streaming.sinks import Store, Trigger, await_all, start_batches, start_file_append, start_keyed
 
 RECORD_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts", "topic", "value")
 
 
 def run_warehouse_load(spark: SparkSession, source: StreamSource, root: str, append_store: bool = True,
                        keyed_store: bool = True, trigger: Trigger | None = None,
-                       database: str | None = None, append_format: str = "parquet",
-                       append_options: dict | None = None) -> WarehouseLoad:
+                       database: str | None = None, store: Store | None = None) -> WarehouseLoad:
     """The loading job: decode, quarantine and load the feed into both stores.
 
     The tables are registered in ``database``, by default one of the load's
@@ -39,7 +39,7 @@ def run_warehouse_load(spark: SparkSession, source: StreamSource, root: str, app
     """
     database = database or f"dw_stock_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
     load = WarehouseLoad(source, WarehouseLayout(root, database), append_store, keyed_store,
-                         trigger or Trigger(), append_format, append_options or {})
+                         trigger or Trigger(), store or Store())
     load.run(spark)
     return load
 
@@ -60,11 +60,15 @@ def feed_to_warehouse(spark, data_dir):
     return star_join(load.keyed_facts(spark), *load.dimensions(spark))
 
 
-def external_store_load(spark, data_dir, format: str = "orc", options: dict | None = None):
-    """Facts and calendar rows appended to the store that ``format`` and ``options`` name, and joined from there."""
+def external_store_load(spark, data_dir, format: str = "orc", options: dict | None = None,
+                        table_option: str = "dbtable"):
+    """Facts and calendar rows appended to the store that ``format`` and ``options`` name, and joined from there.
+
+    ``table_option`` is the connector's option for the table's name; file formats need none.
+    """
     root = new_run_folder(spark, "external-store")
-    load = run_warehouse_load(spark, feed_stream_source(data_dir), root, keyed_store=False, append_format=format,
-                              append_options=options)
+    load = run_warehouse_load(spark, feed_stream_source(data_dir), root, keyed_store=False,
+                              store=Store(format, options or {}, table_option))
     dates = load.date_table(spark).withColumnRenamed("date", "trade_date")
     return (load.fact_table(spark).join(dates, F.col("date") == F.col("datetime")).drop("datetime"))
 
@@ -161,3 +165,34 @@ def watermarked_date_dedup(spark, data_dir, delay: str = "1 day"):
     rows = monitors.watermarked_dates(feed_stream_source(data_dir).read(spark), delay)
     await_all([start_file_append(rows, f"{root}/date_dim", f"{root}/checkpoint", Trigger(), "date_watermark")])
     return spark.read.parquet(f"{root}/date_dim")
+
+
+def watch_silence(spark: SparkSession, source: StreamSource, root: str, limit: int = 30,
+                  trigger: Trigger | None = None) -> watch.SilenceWatch:
+    """Alert when a symbol sends no bar in time for ``limit`` minutes of the session."""
+    silence = watch.SilenceWatch(root, limit)
+    await_all([start_batches(watch.life_signs(source.read(spark)), f"{root}/checkpoint", trigger or Trigger(), "silence",
+                             silence.write_batch)])
+    return silence
+
+
+def silent_symbol_alerts(spark, data_dir, limit: int = 30):
+    """Every silence of a symbol that the feed's alerting would have reported while the topic streamed in."""
+    return watch_silence(spark, feed_stream_source(data_dir), new_run_folder(spark, "silence"), limit).alerts.read(spark)
+
+
+def watch_deliveries(spark: SparkSession, runs: StreamSource, records: StreamSource, root: str,
+                     trigger: Trigger | None = None) -> DataFrame:
+    """Join scheduler runs and messages as both stream in, and report what arrived for each run."""
+    counted, trigger = BatchAppendTable(f"{root}/arrivals"), trigger or Trigger()
+    arrivals = watch.run_arrivals(runs.read(spark), records.read(spark))
+    await_all([
+        start_file_append(watch.run_windows(runs.read(spark)), f"{root}/runs", f"{root}/checkpoints/runs", trigger, "run_windows"),
+        start_batches(arrivals, f"{root}/checkpoints/arrivals", trigger, "run_arrivals", watch.arrival_counter(counted))])
+    return watch.delivery_report(spark, spark.read.parquet(f"{root}/runs"), counted)
+
+
+def tick_delivery_join(spark, data_dir):
+    """Whether the bars of each scheduler run's target minute reached the topic, in time or late."""
+    return watch_deliveries(spark, landed_table_stream(data_dir, "schedule_ticks", SCHEDULE_TICK_SCHEMA),
+                            feed_stream_source(data_dir), new_run_folder(spark, "deliveries"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from barflow import settings
 from barflow.functions.text import norm_symbol
-from barflow.operators import analytics, approx, audits, bars, dimensions, facts, messages
+from barflow.operators import analytics, approx, audits, bars, changes, dimensions, facts, messages
 from barflow.operators.vendor import list_members, quote_history
 from barflow.session import new_run_folder
-from barflow.sinks.tables import BatchAppendTable, fact_keyed_table
+from barflow.sinks.tables import BatchAppendTable, KeyedTable, fact_keyed_table
 from barflow.sources import tables
 
 
@@ -100,6 +100,34 @@ def keyed_fact_compaction(spark, data_dir):
         F.col("total_rows").alias("snapshot_rows"), "files_replaced")
 
 
+def diff_keyed_facts(spark: SparkSession, old: KeyedTable, new: KeyedTable) -> DataFrame:
+    """The facts that differ between two copies of the keyed table.
+
+    Both are read once for their checksums; after that only the days that
+    differ are read, and of those only the hours that do are compared.
+    """
+    hours = changes.differing_hours(old.read(spark), new.read(spark)).checkpoint()
+    days = [r["day"] for r in hours.select("day").distinct().collect()]
+
+    def touched(table):
+        rows = table.read(spark, where=F.col("day").isin(days))
+        return rows.join(hours, (F.to_date("date") == hours["day"]) & (F.hour("date") == hours["hour"]), "left_semi")
+
+    return changes.fact_changes(touched(old), touched(new))
+
+
+def warehouse_diff(spark, data_dir, days: int = 7):
+    """What changed in the keyed facts over the feed's last ``days``: a copy without them against the current one."""
+    root = new_run_folder(spark, "diff")
+    valid = valid_records(spark, data_dir).withColumn("day", F.to_date("date")).checkpoint()
+    last = _records(spark, data_dir).agg(F.max(F.unix_micros("kafka_ts"))).first()[0] or 0
+    before = F.unix_micros("kafka_ts") < last - days * 86_400_000_000
+    old, new = fact_keyed_table(f"{root}/old"), fact_keyed_table(f"{root}/new")
+    old.write_batch(valid.where(before), 0)
+    new.write_batch(valid, 0)
+    return diff_keyed_facts(spark, old, new)
+
+
 def fact_version_history(spark, data_dir):
     """Every version of each bar the feed published, so that a backtest sees what was known at the time."""
     return facts.fact_versions(valid_records(spark, data_dir))
@@ -217,6 +245,16 @@ def exchange_daily_turnover(spark, data_dir):
     return analytics.exchange_turnover(star_join(spark, data_dir))
 
 
+def turnover_cube(spark, data_dir):
+    """Traded value by month, exchange and sector with every subtotal, in the currency it was traded in."""
+    return analytics.turnover_cube(star_join(spark, data_dir))
+
+
+def reversal_patterns(spark, data_dir, n: int = 3):
+    """Where a price turns after at least ``n`` steps in one direction, followed by as many in the other."""
+    return analytics.reversals(keyed_facts(spark, data_dir), n)
+
+
 def facts_by_current_symbol(spark, data_dir):
     resolution = dimensions.resolve_renames(tables.company_profiles(spark, data_dir))
     return dimensions.facts_by_current_symbol(keyed_facts(spark, data_dir), resolution)

@@ -319,3 +319,34 @@ SELECT CAST(week AS DATE) AS week_start, count(*) AS keys, count(*) FILTER (WHER
        count(*) FILTER (WHERE added) AS rows_added,
        sum(count(*) FILTER (WHERE added)) OVER (ORDER BY week) AS snapshot_rows
 FROM firsts GROUP BY week"""
+
+TURNOVER_CUBE = f"""WITH {FEED_CTES}, {COMPANY_CTES}, {STAR_CTE},
+monthly AS (SELECT * EXCLUDE (month), CAST(date_trunc('month', trade_date) AS DATE) AS month FROM star)
+SELECT grouping_id(month, exchange, sector)::INT AS level, currency, month, exchange, sector,
+       coalesce(sum(close * volume), 0) AS turnover, count(*) AS bars, count(DISTINCT symbol) AS symbols
+FROM monthly GROUP BY currency, CUBE (month, exchange, sector)"""
+
+CHANGED_FACTS = f"""WITH {FEED_CTES},
+earlier AS (
+  SELECT * FROM valid WHERE kafka_ts < (SELECT max(kafka_ts) - INTERVAL 7 DAY FROM feed_records)
+  QUALIFY row_number() OVER (PARTITION BY date, symbol
+                             ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1),
+compared AS (
+  SELECT n.date, n.symbol, o.date IS NULL AS added, o.close AS old_close, n.close AS new_close,
+         list_filter([CASE WHEN o.close IS DISTINCT FROM n.close THEN 'close' END,
+                      CASE WHEN o.high IS DISTINCT FROM n.high THEN 'high' END,
+                      CASE WHEN o.low IS DISTINCT FROM n.low THEN 'low' END,
+                      CASE WHEN o.open IS DISTINCT FROM n.open THEN 'open' END,
+                      CASE WHEN o.volume IS DISTINCT FROM n.volume THEN 'volume' END], lambda x: x IS NOT NULL) AS fields
+  FROM facts n LEFT JOIN earlier o ON o.date = n.date AND o.symbol = n.symbol)
+SELECT date, symbol, CASE WHEN added THEN 'added' ELSE 'changed' END AS change,
+       CASE WHEN NOT added THEN fields END AS fields, old_close, new_close
+FROM compared WHERE added OR len(fields) > 0"""
+
+SILENT_SYMBOLS = f"""WITH {FEED_CTES}, {_LATENCY},
+alive AS (SELECT DISTINCT {norm('symbol')} AS symbol, kafka_ts AS last_seen FROM lat WHERE latency_s <= 1260),
+spans AS (SELECT *, last_seen + INTERVAL 30 MINUTE AS alert_at,
+                 lead(last_seen) OVER (PARTITION BY symbol ORDER BY last_seen) AS following FROM alive)
+SELECT symbol, last_seen, alert_at FROM spans
+WHERE (following IS NULL OR following > alert_at) AND alert_at < (SELECT max(kafka_ts) FROM feed_records)
+  AND hour(timezone('Europe/Warsaw', alert_at)) * 60 + minute(timezone('Europe/Warsaw', alert_at)) BETWEEN 555 AND 1035"""

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -73,6 +73,9 @@ class BatchAppendTable:
             raise FileNotFoundError(self.path)
         return rows.drop("batch_id")
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
+
 
 @dataclass
 class KeyedTable:
@@ -151,13 +154,16 @@ class KeyedTable:
             folders.append(f"{self.snapshot_path}/upto={upto}")
         return sum(_data_files(spark, folder) for folder in folders)
 
-    def read(self, spark: SparkSession, with_order: bool = False, within: DataFrame | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, with_order: bool = False, within: DataFrame | None = None,
+             where: Column | None = None) -> DataFrame:
         """Latest row per key.
 
-        ``within`` holds values of some partition columns; only those
-        partitions are read.
+        ``within`` holds values of some partition columns, and ``where`` is a
+        condition on them; only the partitions that meet it are read.
         """
         rows = self.changes(spark)
+        if where is not None:
+            rows = rows.where(where)
         if within is not None:
             rows = rows.join(within, within.columns, "left_semi")
         extra = [c for c in self.order if c not in self.keys]
@@ -204,12 +210,24 @@ WAREHOUSE_DDL = {
 }
 
 
-def create_warehouse(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Create the warehouse namespace and its four tables if they are absent."""
+def _quoted(value: str) -> str:
+    """A value as an SQL text literal."""
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def create_warehouse(spark: SparkSession, database: str, location: str,
+                     stored: dict[str, tuple[str, dict]] | None = None) -> list[str]:
+    """Create the warehouse namespace and its four tables if they are absent.
+
+    ``stored`` gives the file format and options of tables that are not in Parquet.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name, columns in WAREHOUSE_DDL.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
-                  f"LOCATION '{location}/{name}'")
+        format, options = (stored or {}).get(name, ("parquet", {}))
+        pairs = ", ".join(f"'{k}' {_quoted(v)}" for k, v in options.items())
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING {format} "
+                  f"{f'OPTIONS ({pairs}) ' if pairs else ''}LOCATION '{location}/{name}'")
     return list(WAREHOUSE_DDL)
 
 

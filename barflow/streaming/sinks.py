@@ -1,17 +1,19 @@
 """Streaming writers shared by the jobs, each with its own checkpoint.
 
-Append sinks use Spark's file sink, which commits each micro-batch in its
-metadata log exactly once, so a batch retried after a failure is not written
-twice and readers never see an uncommitted batch.  Keyed sinks go through
+Append sinks to files use Spark's file sink, which commits each micro-batch in
+its metadata log exactly once, so a batch retried after a failure is not
+written twice and readers never see an uncommitted batch.  Other stores get
+each micro-batch through their connector's batch writer; a batch that is
+retried after the store has taken it is stored twice.  Keyed sinks go through
 ``foreachBatch`` into a ``KeyedTable`` whose per-batch folders are
 overwritten on retry.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.sinks.tables import KeyedTable
@@ -30,9 +32,53 @@ class Trigger:
         return writer.trigger(processingTime=self.interval)
 
 
+# Formats that keep a table in a folder of files, and the options that bring every value back as it was written.
+FILE_FORMATS = {
+    "parquet": {}, "orc": {}, "avro": {}, "json": {},
+    "csv": {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"', "multiLine": "true"},
+}
+
+
+@dataclass
+class Store:
+    """Where append sinks write: a Spark format and its options.
+
+    A file format keeps each table in the folder it is given.  For any other
+    connector ``table_option`` is the option that names the table, such as
+    ``dbtable`` for JDBC or ``table`` for Cassandra.
+    """
+
+    format: str = "parquet"
+    options: dict = field(default_factory=dict)
+    table_option: str = "dbtable"
+
+    @property
+    def in_files(self) -> bool:
+        return self.format.lower() in FILE_FORMATS
+
+    @property
+    def all_options(self) -> dict:
+        return {**FILE_FORMATS.get(self.format.lower(), {}), **self.options}
+
+    def start_append(self, df: DataFrame, table: str, path: str, checkpoint: str, trigger: Trigger,
+                     name: str) -> StreamingQuery:
+        """Append a stream to ``table``; a file format puts it under ``path``."""
+        if self.in_files:
+            return start_file_append(df, path, checkpoint, trigger, name, format=self.format, options=self.all_options)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.format(self.format).options(**self.options).option(self.table_option, table).mode("append").save()
+
+        return start_batches(df, checkpoint, trigger, name, write)
+
+    def read(self, spark: SparkSession, table: str, path: str, schema: str) -> DataFrame:
+        reader = spark.read.format(self.format).options(**self.all_options)
+        return reader.schema(schema).load(path) if self.in_files else reader.option(self.table_option, table).load()
+
+
 def start_file_append(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str,
                       partition_by=(), format: str = "parquet", options: dict | None = None) -> StreamingQuery:
-    """Append a stream to files under ``path``, or to the store that ``format`` and ``options`` name."""
+    """Append a stream to files under ``path``."""
     writer = (df.writeStream.format(format).outputMode("append").queryName(name)
               .option("path", path).option("checkpointLocation", checkpoint).options(**(options or {})))
     if partition_by:

@@ -7,7 +7,7 @@ from barflow.plans import producer, warehouse
 from tests.conftest import data_dir
 
 
-def _plan(df):
+def formatted_plan(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain("formatted")
@@ -17,26 +17,26 @@ def _plan(df):
 def test_no_python_on_the_bar_path(spark):
     for job in (warehouse.fact_upsert, warehouse.daily_bars, warehouse.star_join, producer.delayed_minute_feed,
                 warehouse.moving_average_close):
-        plan = _plan(job(spark, data_dir("sf0.01")))
+        plan = formatted_plan(job(spark, data_dir("sf0.01")))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
 def test_date_range_reaches_the_frame_scan(spark):
     df = producer.quote_history_scan(spark, data_dir("sf0.01"), start_date="2023-03-21", end_date="2023-03-22")
-    plan = _plan(df)
+    plan = formatted_plan(df)
     assert "PushedFilters: [IsNotNull(bar_start), GreaterThanOrEqual(bar_start" in plan
 
 
 def test_feed_scan_reads_only_the_columns_it_needs(spark):
-    plan = _plan(warehouse.fact_upsert(spark, data_dir("sf0.01")))
+    plan = formatted_plan(warehouse.fact_upsert(spark, data_dir("sf0.01")))
     assert "msg_key" not in plan and "topic" not in plan
 
 
 def test_small_dimensions_are_broadcast(spark):
-    plan = _plan(warehouse.star_join(spark, data_dir("sf0.01")))
+    plan = formatted_plan(warehouse.star_join(spark, data_dir("sf0.01")))
     assert plan.count("BroadcastHashJoin") >= 2
 
 
 def test_feed_is_parsed_once_per_record(spark):
-    plan = _plan(warehouse.valid_records(spark, data_dir("sf0.01")))
+    plan = formatted_plan(warehouse.valid_records(spark, data_dir("sf0.01")))
     assert plan.count("from_json") == 1

@@ -4,16 +4,19 @@ import datetime as dt
 import glob
 import os
 import time
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from barflow.operators.analytics import forward_filled_minutes
-from barflow.plans import streams
+from barflow.plans import streams, warehouse_sql
 from barflow.sinks.tables import KeyedTable
 from barflow.sources.tables import FEED_RECORD_SCHEMA, StreamSource
-from barflow.streaming.sinks import Trigger, await_all, await_any_failure, start_batches
+from barflow.streaming.sinks import Store, Trigger, await_all, await_any_failure, start_batches
 from tests.conftest import data_dir
+from tests.sqlcheck import compare, duck
 
 
 @pytest.fixture(scope="module")
@@ -78,12 +81,57 @@ def test_loads_on_uri_roots_have_tables_of_their_own(spark, scratch):
     assert loads[0].fact_table(spark).count() == loads[1].fact_table(spark).count() > 0
 
 
-def test_append_sinks_take_a_format(spark, scratch):
-    from barflow.streaming.load import WarehouseLayout, WarehouseLoad
+@pytest.mark.parametrize("format", ["orc", "csv", "json"])
+def test_every_file_format_gives_the_same_facts_back(spark, scratch, format):
+    source = StreamSource(path=os.path.join(data_dir("odd"), "feed_records.parquet*"), schema=FEED_RECORD_SCHEMA)
+    load = streams.run_warehouse_load(spark, source, f"{scratch}/load", keyed_store=False, store=Store(format))
+    assert glob.glob(f"{scratch}/load/warehouse/stock_data_fact/*.{format}*")
+    con = duck(data_dir("odd"))
+    compare(load.fact_table(spark), con, warehouse_sql.APPENDED_FACTS)
+    compare(load.date_table(spark), con, warehouse_sql.CALENDAR_OF_BAR_TIMES)
+    compare(spark.table(f"{load.layout.database}.stock_data_fact"), con, warehouse_sql.APPENDED_FACTS)
+
+
+class LineStore(DataSource):
+    """A made-up connector that takes batches only, as many do: it appends rows to one folder of text files per table."""
+
+    @classmethod
+    def name(cls):
+        return "lines"
+
+    def schema(self):
+        return "line string"
+
+    def writer(self, schema, overwrite):
+        return LineWriter(os.path.join(self.options["root"], self.options["tablename"]))
+
+
+class LineWriter(DataSourceWriter):
+    def __init__(self, folder):
+        self.folder = folder
+
+    def write(self, rows):
+        os.makedirs(self.folder, exist_ok=True)
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as out:
+            out.writelines(f"{row[0]}\n" for row in rows)
+        return WriterCommitMessage()
+
+
+def test_append_sinks_reach_a_store_that_takes_batches_only(spark, scratch):
+    spark.dataSource.register(LineStore)
+    source = StreamSource(path=os.path.join(data_dir("sf0.001"), "feed_records.parquet*"), schema=FEED_RECORD_SCHEMA)
+    store = Store("lines", {"root": f"{scratch}/store"}, table_option="tableName")
+    load = streams.run_warehouse_load(spark, source, f"{scratch}/load", store=store)
+    times = [r.date for r in load.keyed_facts(spark).select("date").distinct().collect()]
+    for table in ("stock_data_fact", "date_dim"):
+        lines = [line.strip() for path in glob.glob(f"{scratch}/store/{table}/*") for line in open(path)]
+        assert set(lines) == set(map(str, times)) and (table == "stock_data_fact" or len(lines) == len(times))
+
+
+def test_an_unknown_store_stops_the_load(spark, scratch):
     source = StreamSource(path=os.path.join(data_dir("sf0.001"), "feed_records.parquet*"), schema=FEED_RECORD_SCHEMA)
-    load = WarehouseLoad(source, WarehouseLayout(f"{scratch}/load", "dw_orc"), keyed_store=False, append_format="orc")
-    load.run(spark)
-    assert glob.glob(f"{scratch}/load/warehouse/stock_data_fact/*.orc") and load.fact_table(spark).count() > 0
+    with pytest.raises(Exception, match="nosuchstore"):
+        streams.run_warehouse_load(spark, source, f"{scratch}/load", keyed_store=False, store=Store("nosuchstore"))
 
 
 def test_dimension_tables_show_the_current_rows_in_sql(spark, scratch):
