@@ -14,7 +14,7 @@ from barflow.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by the quality thresholds."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
     return quality.judged(docs).select(
         F.col("document.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed", "kept", "n_stop_words", "n_lines", "broken")

@@ -9,6 +9,7 @@ size is bounded by the sequence length, whatever the number of documents.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -32,7 +33,9 @@ PIECES_PER_LOT = 1_000_000
 class WordTokens(dict):
     """Token ids of words that follow a space, as little-endian 32-bit integers; encoded once per word."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, marks: dict[str, int] | None = None):
+        self._marks = marks or {}
+        self._any_mark = re.compile("(" + "|".join(map(re.escape, sorted(self._marks, key=len, reverse=True))) + ")")
         pairs = (line.split() for line in ranks.splitlines() if line)
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
                                            mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
@@ -45,7 +48,14 @@ class WordTokens(dict):
         return ids
 
     def document(self, text: str) -> bytes:
-        """The ids of a whole text.
+        """The ids of a whole text; a mark such as the one between texts is one token, and parts what is around it."""
+        if not any(mark in text for mark in self._marks):
+            return self._unmarked(text)
+        return b"".join(np.array([self._marks[part]], "<u4").tobytes() if part in self._marks else self._unmarked(part)
+                        for part in self._any_mark.split(text))
+
+    def _unmarked(self, text: str) -> bytes:
+        """The ids of a text without marks.
 
         No token crosses a space between two other characters, so the text is
         cut there and the parts are encoded on their own.
@@ -59,16 +69,18 @@ class WordTokens(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2,
+                 marks: dict[str, int] | None = None) -> DataFrame:
     """Every document as token pieces: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
-    ``ranks`` is the content of a tokenizer's rank file.  ``end_id`` closes
+    ``ranks`` is the content of a tokenizer's rank file, and ``marks`` the ids of
+    texts that are one token wherever they occur.  ``end_id`` closes
     each document, so an empty or null text is one token long.  Documents
     longer than ``capacity`` are cut into full pieces behind a first one that
     takes the remainder.
     """
     def cut(batches):
-        tokens, end = WordTokens(ranks), np.array([end_id], "<u4").tobytes()
+        tokens, end = WordTokens(ranks, marks), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -200,8 +212,11 @@ def packed_documents(docs: DataFrame, capacity: int = 1024, tokenizers: str | No
     """Tokenize and pack all documents with the byte-level vocabulary in the folder ``tokenizers``.
 
     The folder defaults to the environment variable TOKENIZER_DIR.  Its rank
-    file gives the same ids as the vocabulary's JSON file and is several times
-    faster; executors get its content with the task.
+    file and the marks that the vocabulary's JSON file adds give the same ids as
+    that file and are several times faster; executors get them with the task.
     """
-    ranks = Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
-    return packed(token_pieces(docs, ranks, capacity), capacity)
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    added = json.loads(Path(folder, "byte_bpe_50k.json").read_text("utf-8"))["added_tokens"]
+    pieces = token_pieces(docs, Path(folder, "byte_bpe_50k.tiktoken").read_bytes(), capacity,
+                          marks={mark["content"]: mark["id"] for mark in added})
+    return packed(pieces, capacity)

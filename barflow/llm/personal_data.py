@@ -176,8 +176,13 @@ class SkipChainField:
                 table += rate * (slope / len(y) - decay * (table - prior))
         return self
 
-    def beliefs(self, mentions: Mentions, rounds: int = 12) -> np.ndarray:
-        """Label probabilities after damped sum-product message passing; what patterns found is held fixed."""
+    def beliefs(self, mentions: Mentions, tolerance: float = 1e-3) -> np.ndarray:
+        """Label probabilities after damped sum-product message passing; what patterns found is held fixed.
+
+        Messages pass until none changes by more than ``tolerance``.  News
+        travels one link a round, so where loops keep them from settling they
+        end after as many rounds as there are links.
+        """
         local = np.array(mentions.features, float) @ self.unary
         known = np.array(mentions.known)
         local[known != OTHER] = -50.0
@@ -189,11 +194,14 @@ class SkipChainField:
         tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(ends))
         messages = np.zeros((len(source), LABELS))
-        for _ in range(rounds):
+        for _ in range(len(source)):
             total = local.copy()
             np.add.at(total, target, messages)
             out = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + tables, axis=1)
-            messages = 0.5 * messages + 0.5 * (out - out.max(1, keepdims=True))
+            change = 0.5 * (out - out.max(1, keepdims=True) - messages)
+            messages += change
+            if np.abs(change).max() < tolerance:
+                break
         np.add.at(local, target, messages)
         chance = np.exp(local - local.max(1, keepdims=True))
         return chance / chance.sum(1, keepdims=True)

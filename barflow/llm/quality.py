@@ -16,13 +16,13 @@ from barflow.llm.common import BLANK, text_or_empty, words
 
 WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "are", "this", "be",
-    "der", "die", "und", "das", "den", "von", "zu", "mit", "sich", "des", "auf", "nicht", "ein",
-    "le", "la", "les", "et", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans",
-    "el", "los", "las", "y", "de", "del", "se", "por", "con", "una", "su", "para", "no", "al",
-)
+# Frequent function words of the languages that the stop-word rule judges.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "are", "this", "be"),
+    "de": ("der", "die", "und", "das", "den", "von", "zu", "mit", "sich", "des", "auf", "nicht", "ein"),
+    "fr": ("le", "la", "les", "et", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans"),
+    "es": ("el", "los", "las", "y", "de", "del", "se", "por", "con", "una", "su", "para", "no", "al"),
+}
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ BASE_RULES = (
 DEFAULT_RULES = (
     Threshold("word_length", "word_chars", "n_words", at_least=2, at_most=15),
     Threshold("symbols", "n_symbols", "n_words", at_most=0.3),
-    Threshold("stop_words", "n_stop_words", "n_words", at_least=0.02),
+    Threshold("stop_words", "n_stop_words", "n_judged_words", at_least=0.02),
     Threshold("repeated_lines", "n_dup_lines", "n_lines", at_most=0.5),
 )
 
@@ -93,15 +93,20 @@ def _repeated_words(tokens: Column) -> Column:
         F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))
 
 
-def measured(docs: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+def measured(docs: DataFrame, stop_words: dict[str, tuple[str, ...]] = STOP_WORDS) -> DataFrame:
     """Each document, whole in the struct ``document``, beside its text measures (long).
 
     ``word_chars`` are code points in words, ``n_dup_lines`` lines with a word
     that equal an earlier one, ``n_repeat_words`` words inside repeated
     windows of eight words.  Null and empty texts measure 0 throughout.
+    ``n_judged_words`` is ``n_words`` if the document's ``lang`` has a list of
+    stop words, else 0, so that the rule on them passes other and unknown languages.
     """
-    split = (docs.select(F.struct("*").alias("document"), text_or_empty().alias("text"))
-             .select("document", "text", words(F.col("text")).alias("words"),
+    known = F.col("lang").isin(*stop_words) if "lang" in docs.columns else F.lit(False)
+    listed = sorted({word for words_of in stop_words.values() for word in words_of})
+    split = (docs.select(F.struct("*").alias("document"), text_or_empty().alias("text"),
+                         F.coalesce(known, F.lit(False)).alias("known"))
+             .select("document", "text", "known", words(F.col("text")).alias("words"),
                      F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANK[1:]}")).alias("lines")))
     counts = {
         "n_words": F.size("words"),
@@ -110,7 +115,8 @@ def measured(docs: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataF
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
-        "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(*stop_words))),
+        "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(*listed))),
+        "n_judged_words": F.when(F.col("known"), F.size("words")).otherwise(0),
     }
     return split.select("document", *[c.cast("long").alias(name) for name, c in counts.items()])
 

@@ -37,6 +37,11 @@ def _assigned(match: Column) -> Column:
     return F.regexp_extract(match, ASSIGN, 1)
 
 
+def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)`` with ``value`` as the variable of a lambda, so that no element of another array computes it again."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
 def _walked(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], element: str) -> Column:
     """The arrays of ``element`` that ``step`` gives for each item.
 
@@ -60,8 +65,7 @@ def _walked(items: Column, step: Callable[[Column, Column], tuple[Column, Column
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{element}>>").alias("found"))
         return F.aggregate(F.sequence(F.lit(1), F.size(every) + 1, F.lit(BLOCK)), start, add_block)
 
-    # The items become the variable of a lambda, which is computed once for all blocks.
-    return F.get(F.transform(F.array(items), blocks), F.lit(0))
+    return _once(items, blocks)
 
 
 def _places(text: Column, pattern: str, found: Column, kind: str) -> Column:
@@ -88,10 +92,9 @@ def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 def _transitions(value: Column) -> Column:
     """Each pair of neighbouring characters as one number; a character outside the alphabet counts as 0."""
-    def code(position):
-        return F.call_function("instr", F.lit(ALPHABET), F.substr(value, position, F.lit(1)))
-
-    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: code(i) * WIDTH + code(i + 1))
+    codes = F.transform(F.split(value, ""), lambda c: F.call_function("instr", F.lit(ALPHABET), c))
+    return _once(codes, lambda every: F.zip_with(
+        F.slice(every, 1, F.length(value) - 1), F.slice(every, 2, F.length(value) - 1), lambda a, b: a * WIDTH + b))
 
 
 def labelled_strings(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -153,14 +156,13 @@ def secret_spans(docs: DataFrame, table: list[float]) -> DataFrame:
     base = F.concat(kept("assign", ASSIGN, lambda v: F.length(_assigned(v)) >= 12),
                     kept("access", ACCESS, lambda v: F.length(v) >= 18), kept("hex", HEX, lambda v: F.lit(True)))
 
-    def likely(value):
-        return log_odds(value, table) >= MIN_LOG_ODDS
-
-    random = F.when(F.exists("random_found", likely), kept("random", IDENTIFIER, likely))
+    places = _places(F.col("text"), IDENTIFIER, F.col("random_found"), "random")
     none = F.array().cast(f"array<{SPAN}>")
-    placed = found.select("document", "text", base.alias("base"), F.coalesce(random, none).alias("candidates"))
-    apart = F.filter("candidates", lambda c: ~F.exists(
-        "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    random = _once(F.transform("random_found", lambda v: log_odds(v, table) >= MIN_LOG_ODDS), lambda likely: F.when(
+        F.array_contains(likely, True), F.filter(places, lambda s, i: F.get(likely, i))).otherwise(none))
+    placed = found.select("document", "text", base.alias("base"), random.alias("candidates"))
+    apart = _once(F.col("base"), lambda taken: F.filter("candidates", lambda c: ~F.exists(
+        taken, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
     return placed.select("document", "text", "base", apart.alias("added"))
 
 

@@ -3,8 +3,9 @@
 Each block of candidates keeps one sorted list per dimension.  The lists are
 read from the end that a query favours, all to the same depth.  What was read
 gives every candidate a lower and an upper bound of its score; a candidate
-whose upper bound lies below the k-th best lower bound cannot qualify.  The
-few that remain are scored in full.
+whose upper bound lies below the k-th best lower bound cannot qualify.  Reading
+goes on, each time through half of what is left, until few remain; these are
+scored in full.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 512
-DEPTHS = (0.25, 0.5, 0.75)
+# Reading stops for a query once so many candidates per wanted result are left; they are then scored in full.
+LEFT_PER_RESULT = 16
 
 
 def _bounds(queries: np.ndarray, block: np.ndarray, ordered: np.ndarray, highest: np.ndarray,
@@ -33,39 +35,45 @@ def _bounds(queries: np.ndarray, block: np.ndarray, ordered: np.ndarray, highest
     return lower, upper
 
 
-def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, block: np.ndarray,
-                  k: int) -> list[tuple[int, int, int]]:
-    """(query id, vector id, score) of each query's ``k`` best candidates in a block, its own id left out.
+def possible_candidates(queries: np.ndarray, block: np.ndarray, wanted: int) -> list[np.ndarray]:
+    """For each query, the rows of the block that its ``wanted`` best are among, once the bounds leave few.
 
-    ``queries`` and ``block`` hold integers.  Bounds are computed in single
-    precision with a margin for its rounding; final scores are integers.
+    Bounds are computed in single precision, with a margin for its rounding
+    that grows with the vectors' width.
     """
-    n = len(ids)
+    n, width = block.shape
     order = np.argsort(block, axis=0, kind="stable")
     lowest = np.empty_like(order)
     np.put_along_axis(lowest, order, np.arange(n)[:, None], axis=0)
     highest = n - 1 - lowest
     near, far = block.astype(np.float32), queries.astype(np.float32)
     ordered = np.take_along_axis(near, order, axis=0)
-    margin = np.abs(far) @ np.abs(near).max(0) * np.float32(1e-5) * 2
-    found = []
-    wanted = min(k + 1, n)  # one more, as the query itself may be among them
-    active = np.arange(len(queries))
-    rest = {}
-    for depth in (max(1, int(n * d)) for d in DEPTHS):
-        lower, upper = _bounds(far[active], near, ordered, highest, lowest, depth)
-        bar = np.partition(lower, n - wanted, axis=1)[:, n - wanted] - margin[active]
+    margin = np.abs(far) @ np.abs(near).max(0, initial=0) * (np.finfo(np.float32).eps * 2 * (width + 2))
+    left: list[np.ndarray] = [np.arange(0)] * len(queries)
+    active, unread = np.arange(len(queries)), n
+    while len(active):
+        unread //= 2
+        lower, upper = _bounds(far[active], near, ordered, highest, lowest, n - unread)
+        bar = np.partition(lower, n - wanted, axis=1)[:, n - wanted] - 2 * margin[active]
         possible = upper >= bar[:, None]
-        done = (possible.sum(1) <= 16 * k) | (depth >= n)
-        for row in np.flatnonzero(done):
-            rest[active[row]] = np.flatnonzero(possible[row])
-        active = active[~done]
-        if not len(active):
-            break
-    for q in range(len(queries)):
-        at = rest.get(q, slice(None))
-        scores = block[at] @ queries[q]
-        names = ids[at]
+        # With everything read, the bounds are the scores themselves.
+        settled = (possible.sum(1) <= LEFT_PER_RESULT * wanted) | (unread == 0)
+        for row in np.flatnonzero(settled):
+            left[active[row]] = np.flatnonzero(possible[row])
+        active = active[~settled]
+    return left
+
+
+def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, block: np.ndarray,
+                  k: int) -> list[tuple[int, int, int]]:
+    """(query id, vector id, score) of each query's ``k`` best candidates in a block, its own id left out.
+
+    ``queries`` and ``block`` hold integers, and so are the scores.
+    """
+    found = []
+    # One more than k, as the query itself may be among them.
+    for q, at in enumerate(possible_candidates(queries, block, min(k + 1, len(ids)))):
+        scores, names = block[at] @ queries[q], ids[at]
         other = names != query_ids[q]
         scores, names = scores[other], names[other]
         for i in np.lexsort((names, -scores))[:k]:

@@ -72,11 +72,10 @@ def test_shards_are_even_and_gapless(spark, odd, empty):
 
 def test_packing_gives_back_every_document(spark, odd, empty):
     docs = read_table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text").union(
-        spark.createDataFrame([(10_000, "a  b\n\n c   d' <|endoftext|> it's  "), (10_001, " lead"), (10_002, None)],
+        spark.createDataFrame([(10_000, "a  b\n\n c   d' <|endoftext|> it's  "), (10_001, " lead"), (10_002, None), (10_003, "<|endoftext|><|endoftext|>x <|endoftext|"), (10_004, "hello <|endoftext|> world")],
                               "doc_id long, text string"))
     pieces = packing.packed_documents(docs).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_document = dict(list(pieces.groupby("doc_id")))
     for row in docs.collect():
         ids = np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 2], "<u4")
@@ -120,6 +119,21 @@ def test_best_matches_equal_brute_force(spark):
     assert [(r.query_id, r.vec_id) for r in few] == [(0, 1)]
 
 
+def test_bounds_settle_every_query_before_scores_are_worked_out():
+    generator = np.random.default_rng(9)
+    block = np.floor(256 * generator.normal(0, 0.125, (3000, 64))).astype(np.int64)
+    queries = block[:40]
+    for query, left in zip(queries, top_k.possible_candidates(queries, block, 6)):
+        best = np.argsort(-(block @ query), kind="stable")[:6]
+        assert set(best) <= set(left) and len(left) <= 6 * top_k.LEFT_PER_RESULT
+
+
+def test_scaling_rounds_down_and_leaves_out_broken_vectors(spark):
+    rows = [(1, [0.5, -0.001]), (2, [float("nan"), 0.0]), (3, [float("inf"), 0.0]), (4, None), (5, [None, 0.0]), (6, [])]
+    found = top_k.scaled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 256).collect()
+    assert {r.vec_id: r.vector for r in found} == {1: [128, -1], 6: []}
+
+
 def marginal(cells, margin, column="weight"):
     """The share of each value in the weighted tokens."""
     weighted = cells["tokens"] * cells[column]
