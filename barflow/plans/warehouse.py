@@ -107,7 +107,7 @@ def diff_keyed_facts(spark: SparkSession, old: KeyedTable, new: KeyedTable) -> D
     differ are read, and of those only the hours that do are compared.
     """
     hours = changes.differing_hours(old.read(spark), new.read(spark)).checkpoint()
-    days = [r["day"] for r in hours.select("day").distinct().collect()]
+    days = sorted(r["day"] for r in hours.select("day").distinct().collect())
 
     def touched(table):
         rows = table.read(spark, where=F.col("day").isin(days))
