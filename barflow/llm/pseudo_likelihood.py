@@ -174,13 +174,14 @@ class WindowNetwork:
         return (self._chances(hidden, self.outputs, self.prior), divided,
                 self._chances(hidden[divided], self.slots, self.vocabulary.log_slot[classes[divided]]))
 
-    def log_probability(self, neighbours: np.ndarray, targets: np.ndarray) -> float:
-        """The summed log-probability of the words (by number) at all positions, without the spelling of rare ones."""
+    def log_probability(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log-probability of the word (by number) at each position, without the spelling of rare ones."""
         known = self.vocabulary
         classes, slots = known.classes[targets], known.slots[targets]
         by_class, divided, by_slot = self.chances(self.hidden(neighbours), classes)
-        return float(np.log(by_class[np.arange(len(targets)), classes]).sum(dtype=float)
-                     + np.log(by_slot[np.arange(len(divided)), slots[divided]]).sum(dtype=float) + known.log_share[targets].sum())
+        found = np.log(by_class[np.arange(len(targets)), classes]) + known.log_share[targets]
+        found[divided] += np.log(by_slot[np.arange(len(divided)), slots[divided]])
+        return found
 
     def learn(self, neighbours: np.ndarray, targets: np.ndarray) -> None:
         """One step on the log-likelihood of the masked words, with a rate of its own for each weight."""
@@ -259,14 +260,30 @@ def trained_network(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) ->
     return network
 
 
-def text_log_likelihood(network: WindowNetwork, words: list[bytes]) -> float:
-    """The sum of the log-probabilities of all words, each given those around it."""
-    numbers = network.vocabulary.numbers(words)
-    classes, total = network.vocabulary.classes[numbers], network.vocabulary.spelled(words, numbers)
-    for i in range(0, len(words), BATCH):
-        at = np.arange(i, min(i + BATCH, len(words)))
-        total += network.log_probability(_windows(classes, at), numbers[at])
-    return total
+def text_log_likelihoods(network: WindowNetwork, texts: list[list[bytes]]) -> np.ndarray:
+    """For each text, the sum of the log-probabilities of all its words, each given those around it.
+
+    Short texts share a batch, and long ones take several.
+    """
+    known, totals, waiting, ready = network.vocabulary, np.zeros(len(texts)), [], 0
+
+    def settle():
+        places = np.repeat([t for t, _ in waiting], [len(numbers) for _, (_, numbers) in waiting])
+        found = network.log_probability(*_joined([window for _, window in waiting]))
+        return np.bincount(places, found, len(texts))
+
+    for t, words in enumerate(texts):
+        numbers = known.numbers(words)
+        classes = known.classes[numbers]
+        totals[t] = known.spelled(words, numbers)
+        for i in range(0, len(words), BATCH):
+            at = np.arange(i, min(i + BATCH, len(words)))
+            waiting.append((t, (_windows(classes, at), numbers[at])))
+            ready += len(at)
+            if ready >= BATCH:
+                totals += settle()
+                waiting, ready = [], 0
+    return totals + settle() if waiting else totals
 
 
 def scored(docs: DataFrame, network: WindowNetwork) -> DataFrame:
@@ -277,7 +294,7 @@ def scored(docs: DataFrame, network: WindowNetwork) -> DataFrame:
     def summed(batches):
         for batch in batches:
             texts = [text_words(text.as_py()) for text in batch.column(1)]
-            totals = [text_log_likelihood(network, words) for words in texts]
+            totals = text_log_likelihoods(network, texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(totals, pa.float64())],
                 ["doc_id", "n_words", "log_likelihood"])
