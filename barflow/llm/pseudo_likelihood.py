@@ -191,25 +191,25 @@ class WindowNetwork:
         error, divided, slot_error = self.chances(hidden, classes)
         error[np.arange(len(targets)), classes] -= 1
         slot_error[np.arange(len(divided)), slots[divided]] -= 1
-        error /= len(targets)
-        slot_error /= len(targets)
         back = error @ self.outputs.T
         back[divided] += slot_error @ self.slots.T
         back *= 1 - hidden ** 2
         inputs = [_summed_by_class(c, back, known.size) for c in neighbours]
-        slope = np.concatenate([np.stack(inputs).ravel(), back.sum(0), (hidden.T @ error).ravel(), error.sum(0),
-                                (hidden[divided].T @ slot_error).ravel()])
+        slope = np.concatenate([np.stack(inputs).ravel(), back.sum(0), (error.T @ hidden).T.ravel(),
+                                np.ones(len(error), np.float32) @ error,
+                                (slot_error.T @ hidden[divided]).T.ravel()]) / np.float32(len(targets))
         self.squares += slope ** 2
         self.weights -= RATE * slope / np.sqrt(self.squares)
 
 
 def _summed_by_class(classes: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """The sum of the rows of each class."""
-    order = np.argsort(classes, kind="stable")
-    found, starts = np.unique(classes[order], return_index=True)
+    # Numbers of 16 bits are sorted by their digits, in linear time.
+    order = np.argsort(classes.astype(np.uint16), kind="stable")
+    ordered = classes[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
     total = np.zeros((size, rows.shape[1]), np.float32)
-    if len(found):
-        total[found] = np.add.reduceat(rows[order], starts, axis=0)
+    total[ordered[starts]] = np.add.reduceat(rows[order], starts, axis=0)
     return total
 
 
@@ -223,8 +223,30 @@ def _joined(windows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     return np.concatenate([w for w, _ in windows], 1), np.concatenate([t for _, t in windows])
 
 
-def trained_network(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) -> WindowNetwork:
-    """A network trained on every word of every document, each masked once in a pass."""
+def numbered_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, the ``numbers`` of all words as 32-bit integers, and the log-probability of the ``spelling`` of rare ones.
+
+    Written once, as training and scoring both read it.
+    """
+    def numbered(batches):
+        for batch in batches:
+            texts = [text_words(text.as_py()) for text in batch.column(1)]
+            numbers = [vocabulary.numbers(words) for words in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([n.astype(np.int32).tobytes() for n in numbers], pa.binary()),
+                 pa.array([vocabulary.spelled(w, n) for w, n in zip(texts, numbers)], pa.float64())],
+                ["doc_id", "numbers", "spelling"])
+
+    return checkpointed(map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes()), numbered,
+                                    "doc_id long, numbers binary, spelling double"))
+
+
+def _numbers(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(numbers.as_py(), np.int32) for numbers in column]
+
+
+def trained_network(texts: DataFrame, vocabulary: Vocabulary, passes: int = 1) -> WindowNetwork:
+    """A network trained on every word of every numbered text, each masked once in a pass."""
     network = WindowNetwork(vocabulary)
     for _ in range(passes):
         start = network.weights
@@ -232,8 +254,7 @@ def trained_network(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) ->
         def trained(batches):
             own, waiting, ready, seen = WindowNetwork(vocabulary, start.copy()), [], 0, 0
             for batch in batches:
-                for text in batch.column(0):
-                    numbers = vocabulary.numbers(text_words(text.as_py()))
+                for numbers in _numbers(batch.column(0)):
                     classes = vocabulary.classes[numbers]
                     for i in range(0, len(numbers), BATCH):
                         masked = np.arange(i, min(i + BATCH, len(numbers)))
@@ -251,7 +272,7 @@ def trained_network(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) ->
                     [pa.array(places), pa.array(own.weights.astype(np.float64) * seen), pa.array(np.full(len(places), seen))],
                     ["place", "weight", "seen"])
 
-        found = (map_batches(docs.select(text_bytes()), trained, "place long, weight double, seen long")
+        found = (map_batches(texts.select("numbers"), trained, "place long, weight double, seen long")
                  .groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toPandas())
         if len(found):
             weights = np.zeros(len(start), np.float32)
@@ -260,8 +281,8 @@ def trained_network(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) ->
     return network
 
 
-def text_log_likelihoods(network: WindowNetwork, texts: list[list[bytes]]) -> np.ndarray:
-    """For each text, the sum of the log-probabilities of all its words, each given those around it.
+def log_likelihoods(network: WindowNetwork, texts: list[np.ndarray]) -> np.ndarray:
+    """For each text of word numbers, the sum of their log-probabilities, each given those around it.
 
     Short texts share a batch, and long ones take several.
     """
@@ -272,12 +293,10 @@ def text_log_likelihoods(network: WindowNetwork, texts: list[list[bytes]]) -> np
         found = network.log_probability(*_joined([window for _, window in waiting]))
         return np.bincount(places, found, len(texts))
 
-    for t, words in enumerate(texts):
-        numbers = known.numbers(words)
+    for t, numbers in enumerate(texts):
         classes = known.classes[numbers]
-        totals[t] = known.spelled(words, numbers)
-        for i in range(0, len(words), BATCH):
-            at = np.arange(i, min(i + BATCH, len(words)))
+        for i in range(0, len(numbers), BATCH):
+            at = np.arange(i, min(i + BATCH, len(numbers)))
             waiting.append((t, (_windows(classes, at), numbers[at])))
             ready += len(at)
             if ready >= BATCH:
@@ -286,25 +305,26 @@ def text_log_likelihoods(network: WindowNetwork, texts: list[list[bytes]]) -> np
     return totals + settle() if waiting else totals
 
 
-def scored(docs: DataFrame, network: WindowNetwork) -> DataFrame:
+def scored(texts: DataFrame, network: WindowNetwork) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (summed over all words) and its mean per word.
 
     A text without words has likelihood 0 and no mean (null).
     """
     def summed(batches):
         for batch in batches:
-            texts = [text_words(text.as_py()) for text in batch.column(1)]
-            totals = text_log_likelihoods(network, texts)
+            numbers = _numbers(batch.column(1))
+            totals = log_likelihoods(network, numbers) + batch.column(2).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(totals, pa.float64())],
+                [batch.column(0), pa.array(map(len, numbers), pa.int64()), pa.array(totals, pa.float64())],
                 ["doc_id", "n_words", "log_likelihood"])
 
-    sums = map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes()), summed,
-                       "doc_id long, n_words long, log_likelihood double")
+    sums = map_batches(texts.select("doc_id", "numbers", "spelling"), summed, "doc_id long, n_words long, log_likelihood double")
     mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
     return sums.withColumn("mean_log_likelihood", mean)
 
 
 def pseudo_likelihoods(docs: DataFrame) -> DataFrame:
     """Count, train and score over the same documents."""
-    return scored(docs, trained_network(docs, learnt_vocabulary(docs)))
+    vocabulary = learnt_vocabulary(docs)
+    texts = numbered_texts(docs, vocabulary)
+    return scored(texts, trained_network(texts, vocabulary))
