@@ -80,7 +80,7 @@ def keyed_fact_compaction(spark, data_dir):
     root = new_run_folder(spark, "compaction")
     week = F.to_date(F.date_trunc("week", "kafka_ts"))
     (valid_records(spark, data_dir).withColumn("day", F.to_date("date")).withColumn("week_start", week)
-     .write.partitionBy("week_start").parquet(f"{root}/valid"))
+     .hint("rebalance", "week_start").write.partitionBy("week_start").parquet(f"{root}/valid"))
     table = fact_keyed_table(f"{root}/stock_data_fact")
     valid = spark.read.schema("kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, date TIMESTAMP_NTZ, "
                               "symbol STRING, close DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, volume DOUBLE, "
@@ -88,9 +88,9 @@ def keyed_fact_compaction(spark, data_dir):
     runs = []
     for number, (start,) in enumerate(valid.select("week_start").distinct().orderBy("week_start").collect()):
         table.write_batch(valid.where(F.col("week_start") == start), number)
-        read_before = table.files_read(spark)
+        replaced = table.files_due(spark)
         table.compact(spark)
-        runs.append((number, start, read_before))
+        runs.append((number, start, replaced))
     weeks = spark.createDataFrame(runs, "batch_id INT, week_start DATE, files_replaced BIGINT")
     if not runs:
         return weeks.selectExpr("week_start", *[f"0L AS {c}" for c in ("keys", "rows_replaced", "rows_added", "snapshot_rows")],

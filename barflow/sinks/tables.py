@@ -8,7 +8,9 @@ earlier partial write instead of adding to it.
 with an ordering column to a change log, and readers see one row per key,
 the greatest in that order.  Replaying rows changes nothing, because a
 replayed row carries the same order.  ``compact`` folds the log into a
-snapshot in a new folder, so readers never see a half-written table.
+snapshot: the partitions that new batches touch are written to a new folder,
+and all others stay where they are, so its work follows the changes and
+readers never see a half-written table.
 """
 
 from __future__ import annotations
@@ -37,21 +39,20 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _numbers(spark: SparkSession, pattern: str) -> list[int]:
-    """The numbers in folder names ``<label>=<number>`` that match a path pattern, on any file system."""
+def _paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path pattern, on any file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return [int(re.findall(r"=(\d+)", f.getPath().toString())[-1]) for f in found]
+    return [f.getPath().toString() for f in found]
 
 
-def _finished(spark: SparkSession, path: str, label: str) -> list[int]:
-    return _numbers(spark, f"{path}/{label}=*/_SUCCESS")
+def _numbers(spark: SparkSession, pattern: str) -> list[int]:
+    """The numbers in the folder names ``<label>=<number>`` of the paths that match a pattern."""
+    return [int(re.findall(r"=(\d+)", path)[-1]) for path in _paths(spark, pattern)]
 
 
-def _data_files(spark: SparkSession, folder: str) -> int:
-    """The files of a finished write, without its marker."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getFileCount() - 1
+def _finished(spark: SparkSession, path: str, label: str) -> list[int]:
+    return _numbers(spark, f"{path}/{label}=*/_SUCCESS")
 
 
 @dataclass
@@ -120,21 +121,38 @@ class KeyedTable:
     def snapshot_path(self) -> str:
         return f"{self.path}/snapshot"
 
-    def changes(self, spark: SparkSession, last: int | None = None) -> DataFrame:
-        """The latest finished snapshot plus the log rows written after it, up to batch ``last`` if given."""
-        upto = max(_finished(spark, self.snapshot_path, "upto"), default=-1)
+    def _folders(self, spark: SparkSession, path: str, label: str) -> list[tuple[int, str, str]]:
+        """Number, partition and folder of each partition that the finished writes ``<label>=<number>`` hold."""
+        finished = set(_finished(spark, path, label))
+        found = []
+        for folder in _paths(spark, f"{path}/{label}=*" + "".join(f"/{c}=*" for c in self.partition_by)):
+            number, partition = re.search(rf"/{label}=(\d+)((?:/[^/]+=[^/]*)*)$", folder).groups()
+            if int(number) in finished:
+                found.append((int(number), partition, folder))
+        return sorted(found)
+
+    def _snapshot(self, spark: SparkSession) -> dict[str, str]:
+        """The newest folder of each partition in the snapshot."""
+        return {partition: folder for _, partition, folder in self._folders(spark, self.snapshot_path, "upto")}
+
+    def _stored_rows(self, spark: SparkSession, snapshot: list[str], log: DataFrame | None) -> DataFrame:
         columns = _read_or_none(spark, f"{self.path}/columns")
         if columns is None:
             raise FileNotFoundError(self.path)
         parts = [columns]
-        if upto >= 0:
-            parts.append(spark.read.parquet(f"{self.snapshot_path}/upto={upto}"))
-        log = _read_or_none(spark, self.log_path)
+        if snapshot:
+            parts.append(spark.read.option("basePath", self.snapshot_path).parquet(*snapshot).drop("upto"))
         if log is not None:
-            kept = F.col("batch_id") > upto
-            parts.append(log.where(kept if last is None else kept & (F.col("batch_id") <= last)).drop("batch_id"))
+            parts.append(log.drop("batch_id"))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The snapshot plus the log rows written after it."""
+        upto = max(_finished(spark, self.snapshot_path, "upto"), default=-1)
+        log = _read_or_none(spark, self.log_path)
+        return self._stored_rows(spark, list(self._snapshot(spark).values()),
+                                 None if log is None else log.where(F.col("batch_id") > upto))
+
     def batch_report(self, spark: SparkSession) -> DataFrame:
         """Per logged batch with rows: how many keys it replaced and added, and the table's rows after it."""
         carried = (spark.read.parquet(self.log_path).groupBy(*self.keys)
@@ -146,14 +164,6 @@ class KeyedTable:
         so_far = Window.partitionBy(F.lit(0)).orderBy("batch_id")
         return counts.withColumn("total_rows", F.sum("rows_added").over(so_far))
 
-    def files_read(self, spark: SparkSession) -> int:
-        """How many files a reader opens: the latest snapshot's and those of later batches."""
-        upto = max(_finished(spark, self.snapshot_path, "upto"), default=-1)
-        folders = [f"{self.log_path}/batch_id={b}" for b in _finished(spark, self.log_path, "batch_id") if b > upto]
-        if upto >= 0:
-            folders.append(f"{self.snapshot_path}/upto={upto}")
-        return sum(_data_files(spark, folder) for folder in folders)
-
     def read(self, spark: SparkSession, with_order: bool = False, within: DataFrame | None = None,
              where: Column | None = None) -> DataFrame:
         """Latest row per key.
@@ -170,8 +180,8 @@ class KeyedTable:
         latest = latest_by(rows, list(self.keys), list(self.order), [*self.values, *extra])
         return latest if with_order else latest.select(*self.keys, *self.values)
 
-    def compact(self, spark: SparkSession) -> int:
-        """Fold the finished batches into a snapshot labelled with the last of them, and return its id.
+    def _due(self, spark: SparkSession) -> tuple[int, list[str], list[str]]:
+        """The last batch that can be folded, and the snapshot and log folders that this replaces.
 
         A batch counts as finished once its job has committed; one that is
         being written, or broke off, stays in the log with all later ones.
@@ -179,8 +189,26 @@ class KeyedTable:
         done = set(_finished(spark, self.log_path, "batch_id"))
         begun = _numbers(spark, f"{self.log_path}/batch_id=*")
         last = max((b for b in done if all(x in done for x in begun if x <= b)), default=-1)
-        if last >= 0:
-            self._write(self.changes(spark, last), f"{self.snapshot_path}/upto={last}")
+        upto = max(_finished(spark, self.snapshot_path, "upto"), default=-1)
+        log = [x for x in self._folders(spark, self.log_path, "batch_id") if upto < x[0] <= last]
+        touched = {partition for _, partition, _ in log}
+        snapshot = [folder for partition, folder in self._snapshot(spark).items() if partition in touched]
+        return max(last, upto), snapshot, [folder for _, _, folder in log]
+
+    def files_due(self, spark: SparkSession) -> int:
+        """How many files the next compaction replaces."""
+        _, snapshot, log = self._due(spark)
+        return sum(len(_paths(spark, f"{folder}/part-*")) for folder in snapshot + log)
+
+    def compact(self, spark: SparkSession) -> int:
+        """Fold the finished batches into the snapshot and return the last one's id, or -1 if there is none.
+
+        Only partitions that these batches touch are read and written.
+        """
+        last, snapshot, log = self._due(spark)
+        if last not in _finished(spark, self.snapshot_path, "upto") and last >= 0:
+            batches = spark.read.option("basePath", self.log_path).parquet(*log) if log else None
+            self._write(self._stored_rows(spark, snapshot, batches), f"{self.snapshot_path}/upto={last}")
         return last
 
 

@@ -184,6 +184,29 @@ def test_compaction_leaves_out_a_batch_that_broke_off(spark, scratch):
     assert table.compact(spark) == 1 and table.read(spark).count() == 10
 
 
+def test_compaction_leaves_untouched_days_as_they_are(spark, scratch):
+    table = KeyedTable(f"{scratch}/days", ["k"], ["v"], ["seq"], partition_by=["day"])
+
+    def batch(day, values, seq):
+        return spark.createDataFrame([(k, v, seq, day) for k, v in values.items()], "k long, v long, seq long, day date")
+
+    first, second, third = (dt.date(2024, 1, n) for n in (1, 2, 3))
+    table.write_batch(batch(first, {1: 10, 2: 20}, 1).union(batch(second, {3: 30}, 1)), 0)
+    assert table.files_due(spark) == 2 and table.compact(spark) == 0
+    table.write_batch(batch(second, {3: 31, 4: 40}, 2).union(batch(third, {5: 50}, 2)), 1)
+    expected = {1: 10, 2: 20, 3: 31, 4: 40, 5: 50}
+    assert {r.k: r.v for r in table.read(spark).collect()} == expected
+    # Two new log files and the second day's snapshot file.
+    assert table.files_due(spark) == 3 and table.compact(spark) == 1
+    assert sorted(p for p in os.listdir(f"{table.snapshot_path}/upto=1") if "=" in p) == ["day=2024-01-02", "day=2024-01-03"]
+    assert {r.k: r.v for r in table.read(spark).collect()} == expected
+    assert {r.k: r.v for r in table.read(spark, where=F.col("day") == first).collect()} == {1: 10, 2: 20}
+    # A batch without rows, and a compaction without a new batch, change nothing.
+    table.write_batch(batch(third, {9: 9}, 3).where("false"), 2)
+    assert table.compact(spark) == 2 and table.compact(spark) == 2 and table.files_due(spark) == 0
+    assert {r.k: r.v for r in table.read(spark).collect()} == expected
+
+
 def test_the_last_bar_of_a_minute_fills_it(spark):
     day = dt.datetime(2024, 1, 15, 16, 57)
     bars = [(day, "A", 1.0), (day + dt.timedelta(seconds=15), "A", 2.0), (day + dt.timedelta(minutes=2), "A", 3.0)]
