@@ -5,7 +5,9 @@ in at most ``max_bits`` bits, then some segment starts a chain whose
 differences, summed over its first 1, 2, 3 ... segments, never exceed the
 proportional budget ``length * max_bits / segments``.  The chain's first
 segments have a budget below one bit, so they are equal and serve as the join
-key; the later sums prune a candidate before its full distance counts.
+key; the later sums prune a candidate before its full distance counts.  A key
+that many fingerprints share grows by later segments of its chain, within
+their budget, so groups stay small however large the corpus is.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from barflow.llm.components import connected_components
 
 BITS = 64
 HASH_SEED = 42
-# Most fingerprints that share a key and are compared pair by pair; a fuller key is resolved through neighbours.
+# Most fingerprints that share a key and are compared pair by pair; a fuller key is lengthened.
 CROWD = 16
 
 
@@ -69,6 +71,11 @@ def _top(value: Column, bits: int) -> Column:
     return value if bits == BITS else F.shiftrightunsigned(value, BITS - bits)
 
 
+def _high_bits(bits: int) -> int:
+    """The signed 64-bit number whose ``bits`` highest bits alone are set."""
+    return -(1 << (BITS - bits)) if bits else 0
+
+
 class Ring:
     """The segments of a fingerprint and the difference each chain of them may show."""
 
@@ -88,12 +95,31 @@ class Ring:
     def budget(self, chain: int) -> int:
         return chain * self.max_bits // self.segments
 
+    def longest(self, budget: int) -> int:
+        """Segments of the longest chain that may differ in no more than ``budget`` bits."""
+        return max(c for c in range(1, self.segments + 1) if self.budget(c) <= budget)
+
     def keys(self, value: Column) -> Column:
         """One key per start: the bits of the longest chain that may not differ at all."""
-        exact = max(c for c in range(1, self.segments + 1) if self.budget(c) == 0)
+        exact = self.longest(0)
         return F.array(*[F.struct(F.lit(i).alias("start"), _top(_rotated(value, s), self.length(i, exact)).alias("bits"))
                          for i, s in enumerate(self.starts)])
 
+    def longer_keys(self, value: Column) -> Column:
+        """Two longer keys per start: the exact chain and either half of the bits behind it that may differ in one bit.
+
+        That bit lies in one of the halves, so the other one is equal.
+        """
+        found = []
+        for i, s in enumerate(self.starts):
+            exact, loose = self.length(i, self.longest(0)), self.length(i, self.longest(1))
+            middle = (exact + loose) // 2
+            for half, (first, end) in enumerate(((exact, middle), (middle, loose))):
+                mask = _high_bits(exact) | (_high_bits(end) ^ _high_bits(first))
+                found.append(F.struct(F.lit(i).alias("start"), F.lit(half).alias("half"),
+                                      _rotated(value, s).bitwiseAND(F.lit(mask)).alias("bits")))
+        return F.array(*found)
+
     def close(self, start: Column, left: Column, right: Column) -> Column:
         """Whether every chain from ``start`` on keeps its budget; the last one is the full distance."""
         difference = left.bitwiseXOR(right)
@@ -108,6 +134,12 @@ class Ring:
         return verdict
 
 
+def _sharing(keyed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not theirs alone, with the number of its ``members``."""
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return checkpointed(keyed.join(sizes, "key"))
+
+
 def _links_in_sparse_keys(shared: DataFrame, ring: Ring) -> DataFrame:
     """Compare the few fingerprints of each key pair by pair."""
     groups = shared.groupBy("key").agg(F.collect_list(F.struct("fingerprint", "doc_id")).alias("members"))
@@ -119,7 +151,7 @@ def _links_in_sparse_keys(shared: DataFrame, ring: Ring) -> DataFrame:
 
 
 def _links_in_crowded_keys(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Link fingerprints of crowded keys without pairing them up.
+    """Link fingerprints that still crowd a lengthened key, as very many near copies do, without pairing them up.
 
     Each fingerprint is listed under itself and its 64 one-bit neighbours.  Two
     are at most two bits apart exactly if they share such an entry, and no
@@ -151,12 +183,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     ring = Ring(max_bits)
     rows = checkpointed(fingerprints(docs, shingle))
     distinct = rows.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    keyed = distinct.select("doc_id", "fingerprint", F.explode(ring.keys(F.col("fingerprint"))).alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = checkpointed(keyed.join(sizes, "key"))
-    crowded = shared.where(F.col("members") > CROWD).select("doc_id", "fingerprint").distinct()
+    shared = _sharing(distinct.select("doc_id", "fingerprint", F.explode(ring.keys(F.col("fingerprint"))).alias("key")))
+    longer = F.filter(ring.longer_keys(F.col("fingerprint")), lambda key: key["start"] == F.col("key.start"))
+    crowded = _sharing(shared.where(F.col("members") > CROWD).select("doc_id", "fingerprint", F.explode(longer).alias("key")))
+    dense = crowded.where(F.col("members") > CROWD).select("doc_id", "fingerprint").distinct()
     links = (_links_in_sparse_keys(shared.where(F.col("members") <= CROWD), ring)
-             .union(_links_in_crowded_keys(crowded, max_bits)))
+             .union(_links_in_sparse_keys(crowded.where(F.col("members") <= CROWD), ring))
+             .union(_links_in_crowded_keys(dense, max_bits)))
     components = connected_components(links)
     named = (distinct.join(components, distinct["doc_id"] == components["node"], "left")
              .select("fingerprint", F.coalesce("component", "doc_id").alias("component_id")))

@@ -31,7 +31,7 @@ def plain_components(prints, max_bits):
     return group
 
 
-@pytest.mark.parametrize("max_bits, crowd", [(2, 16), (2, 1), (1, 16), (1, 1)])
+@pytest.mark.parametrize("max_bits, crowd", [(2, 16), (2, 6), (2, 1), (1, 16), (1, 6), (1, 1)])
 def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, max_bits, crowd):
     generator = random.Random(max_bits)
     centres = [generator.getrandbits(64) for _ in range(12)]
@@ -44,6 +44,30 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, max_bits, c
     assert found == plain_components(prints, max_bits)
 
 
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_a_key_shared_by_chance_is_lengthened(spark, monkeypatch, max_bits):
+    """In a large corpus many unrelated fingerprints share a key; none of them needs the listing of neighbours."""
+    generator = random.Random(7)
+    ring = near_duplicates.Ring(max_bits)
+    free = 64 - ring.length(0, ring.longest(0))
+    values = [(0b1011 << 60) | generator.getrandbits(free) for _ in range(200)]
+    values += [v ^ (1 << generator.randrange(free)) ^ (1 << generator.randrange(free)) for v in values[:100]]
+    prints = [(i, v - (1 << 64)) for i, v in enumerate(values)]
+    dense = []
+    listed = near_duplicates._links_in_crowded_keys
+
+    def counted(rows, bits):
+        dense.append(rows.count())
+        return listed(rows, bits)
+
+    monkeypatch.setattr(near_duplicates, "fingerprints", lambda docs, shingle: docs)
+    monkeypatch.setattr(near_duplicates, "_links_in_crowded_keys", counted)
+    rows = spark.createDataFrame(prints, "doc_id long, fingerprint long")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(rows, 3, max_bits).collect()}
+    assert found == plain_components(prints, max_bits) and dense == [0]
+    assert len(set(found.values())) < len(found)
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     found = near_duplicates.near_duplicate_groups(odd)
     groups = {r.doc_id: r.component_id for r in found.collect()}
