@@ -204,6 +204,41 @@ def test_a_tiny_source_does_not_thin_out_the_others(spark):
     assert (found["shortfall"][found["source"] != "tiny"] == 0).all()
 
 
+def test_stated_shares_are_met_and_impossible_ones_reported(spark):
+    # Made-up texts about two topics.
+    texts = ["The team won the game, and the players cheered.", "Stir the soup; add salt and butter.", "Nothing of note."]
+    docs = spark.createDataFrame(
+        [(i, texts[i % 3], ("web", "code", "books", "spam")[i // 3 % 4], ("en", "de")[i // 12 % 2]) for i in range(6000)],
+        "doc_id long, text string, source string, lang string")
+    topics = {"sport": ["team", "game", "players"], "cooking": ["soup", "butter", "Salt", "game"]}
+    mix = mixing.Mix(kept=0.3, shares={"source": {"web": 0.6, "code": 0.2, "spam": 0.0, "missing": 0.1}, "topic": {"sport": 0.5}})
+    rows = mixing.described(docs, ["doc_id"], topics)
+    report = {(r.margin, r.value): r for r in mixing.target_report(rows, mix).collect()}
+    assert {v for m, v in report if m == "topic"} == {"sport", "cooking", "(other)"}
+    assert report["source", "web"].target == pytest.approx(0.6) and report["source", "books"].target == pytest.approx(0.1)
+    assert (report["source", "missing"].target, report["source", "missing"].drawn) == (pytest.approx(0.1), 0)
+    assert report["source", "spam"].drawn == report["source", "spam"].weighted == 0
+    # The others take the part of the value that the corpus lacks.
+    assert report["source", "web"].weighted == pytest.approx(0.6 / 0.9, abs=1e-3)
+    assert report["topic", "sport"].weighted == pytest.approx(0.5, abs=1e-3)
+    # All web texts together are a quarter of the corpus, which is more than the budget needs of them.
+    found = mixing.source_mix(docs, mix, topics).toPandas()
+    assert len(found) == 6000 and not found["selected"][found["source"] == "spam"].any()
+    kept = found[found["selected"]]
+    assert kept["tokens"].sum() == pytest.approx(0.3 * found["tokens"].sum(), rel=0.05)
+    assert kept.groupby("source")["tokens"].sum()["web"] / kept["tokens"].sum() == pytest.approx(0.6 / 0.9, abs=0.03)
+    for wrong in ({"source": {"web": 0.7, "code": 0.4}}, {"source": {"web": -0.1}}, {"colour": {}}):
+        with pytest.raises(ValueError):
+            mixing.Mix(shares=wrong)
+
+
+def test_documents_meet_many_cells_in_a_shuffle(spark, odd, monkeypatch):
+    rows = mixing.source_mix(odd).select("document.doc_id", "probability", "selected")
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    shuffled = mixing.source_mix(odd).select("document.doc_id", "probability", "selected")
+    assert rows.exceptAll(shuffled).isEmpty() and shuffled.exceptAll(rows).isEmpty()
+
+
 def test_each_of_many_sources_meets_its_own_target(spark):
     rows = spark.range(9000).select(
         F.struct(F.col("id").alias("doc_id")).alias("document"),
