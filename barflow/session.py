@@ -67,3 +67,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the running job wrote itself and has finished with."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.llm import mixing, near_duplicates, packing, quality, secret_scan
-from barflow.session import new_run_folder
+from barflow.session import new_run_folder, remove_written
 from barflow.sources.tables import read_table
 
 
@@ -48,10 +48,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each one's output goes to the shared folder."""
+    """Apply all stages to the ``documents`` table.
+
+    Each stage's output goes to the shared folder, and is removed once the next
+    one's is complete; the last stays.
+    """
     docs, folder = read_table(spark, data_dir, "documents"), new_run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_written(spark, f"{folder}/{number - 1}")
     return docs
