@@ -290,6 +290,22 @@ def turnover_cube(star: DataFrame) -> DataFrame:
         F.count_distinct("symbol").alias("symbols")).select("level", "currency", *axes, "turnover", "bars", "symbols")
 
 
+def sector_index(facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each sector's daily returns, as the plain mean over its companies, chained into an index.
+
+    A day's close is that of its latest bar above 0.  The windows run over one
+    row per symbol and day, then over one per sector and day.
+    """
+    daily = (facts.where("close > 0").groupBy("symbol", F.to_date("date").alias("day"))
+             .agg(F.max_by("close", "date").alias("close")))
+    change = F.col("close") / F.lag("close").over(Window.partitionBy("symbol").orderBy("day")) - 1
+    sectors = companies.where("sector IS NOT NULL").select("symbol", "sector")
+    means = (daily.withColumn("ret", change).join(sectors, "symbol").groupBy("sector", "day")
+             .agg(F.count("ret").alias("symbols"), F.coalesce(F.avg("ret"), F.lit(0.0)).alias("ret")))
+    so_far = Window.partitionBy("sector").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return means.withColumn("level", F.product(1 + F.col("ret")).over(so_far))
+
+
 def reversals(facts: DataFrame, n: int = 3) -> DataFrame:
     """Bars between a fall and a rise of at least ``n`` steps each (``bottom``), or a rise and a fall (``top``).
 

@@ -1,6 +1,6 @@
 """DuckDB statements that state what the company and exchange jobs return, for tests."""
 
-from barflow.plans.warehouse_sql import EDGE_WHITE_SPACE, norm
+from barflow.plans.warehouse_sql import EDGE_WHITE_SPACE, FEED_CTES, norm
 
 _TRIM_UPPER_EXCHANGE = f"upper(regexp_replace(exchange, {EDGE_WHITE_SPACE}, '', 'g'))"
 
@@ -47,3 +47,17 @@ FROM (SELECT CAST(date_trunc('quarter', updated_at) AS DATE) AS quarter_start, c
 
 QUARTERLY_REFRESHES = (_quarterly("stock_info_dim", norm("symbol"), "company_profiles") + " UNION ALL "
                        + _quarterly("exchange_info_dim", _TRIM_UPPER_EXCHANGE, "exchange_venues"))
+
+SECTOR_INDEX = f"""WITH {FEED_CTES},
+latest AS (
+  SELECT {norm('symbol')} AS symbol, date, close FROM valid
+  QUALIFY row_number() OVER (PARTITION BY date, {norm('symbol')}
+                             ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1),
+closes AS (
+  SELECT symbol, CAST(date AS DATE) AS day, arg_max(close, date) AS close FROM latest WHERE close > 0 GROUP BY ALL),
+returns AS (
+  SELECT symbol, day, close / lag(close) OVER (PARTITION BY symbol ORDER BY day) - 1 AS ret FROM closes),
+means AS (
+  SELECT sector, day, count(ret) AS symbols, coalesce(avg(ret), 0) AS ret
+  FROM returns JOIN ({CURRENT_STOCK_ROWS}) USING (symbol) WHERE sector IS NOT NULL GROUP BY ALL)
+SELECT *, product(1 + ret) OVER (PARTITION BY sector ORDER BY day) AS level FROM means"""

@@ -245,6 +245,12 @@ def exchange_daily_turnover(spark, data_dir):
     return analytics.exchange_turnover(star_join(spark, data_dir))
 
 
+def sector_index(spark, data_dir):
+    """How each sector performs: the mean daily return of its companies, chained into an index."""
+    valid = valid_records(spark, data_dir).withColumn("symbol", norm_symbol(F.col("symbol")))
+    return analytics.sector_index(facts.upsert_facts(valid), dimensions.stock_dim(tables.company_profiles(spark, data_dir)))
+
+
 def turnover_cube(spark, data_dir):
     """Traded value by month, exchange and sector with every subtotal, in the currency it was traded in."""
     return analytics.turnover_cube(star_join(spark, data_dir))
