@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+import pytest
+
 from barflow.plans import producer, warehouse
 from tests.conftest import data_dir
 
@@ -40,3 +42,8 @@ def test_small_dimensions_are_broadcast(spark):
 def test_feed_is_parsed_once_per_record(spark):
     plan = formatted_plan(warehouse.valid_records(spark, data_dir("sf0.01")))
     assert plan.count("from_json") == 1
+
+
+@pytest.mark.parametrize("job", [warehouse.moving_average_close])
+def test_bars_numbered_across_days_are_never_broadcast(spark, job):
+    assert "BroadcastExchange" not in formatted_plan(job(spark, data_dir("sf0.01")))
