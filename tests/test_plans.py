@@ -44,6 +44,6 @@ def test_feed_is_parsed_once_per_record(spark):
     assert plan.count("from_json") == 1
 
 
-@pytest.mark.parametrize("job", [warehouse.moving_average_close])
+@pytest.mark.parametrize("job", [warehouse.moving_average_close, warehouse.price_spikes])
 def test_bars_numbered_across_days_are_never_broadcast(spark, job):
     assert "BroadcastExchange" not in formatted_plan(job(spark, data_dir("sf0.01")))
