@@ -47,3 +47,10 @@ def test_feed_is_parsed_once_per_record(spark):
 @pytest.mark.parametrize("job", [warehouse.moving_average_close, warehouse.price_spikes])
 def test_bars_numbered_across_days_are_never_broadcast(spark, job):
     assert "BroadcastExchange" not in formatted_plan(job(spark, data_dir("sf0.01")))
+
+
+@pytest.mark.parametrize("job", [warehouse.forward_filled_minutes])
+def test_session_filter_reads_the_decoded_bar_time(spark, job):
+    plan = formatted_plan(job(spark, data_dir("sf0.01")))
+    assert plan.count("ReadSchema") == 1
+    assert not any("regexp_replace" in line for line in plan.splitlines() if line.startswith("Condition"))
