@@ -49,7 +49,8 @@ def test_bars_numbered_across_days_are_never_broadcast(spark, job):
     assert "BroadcastExchange" not in formatted_plan(job(spark, data_dir("sf0.01")))
 
 
-@pytest.mark.parametrize("job", [warehouse.forward_filled_minutes, warehouse.intraday_volume_profile])
+@pytest.mark.parametrize("job", [warehouse.forward_filled_minutes, warehouse.intraday_volume_profile,
+                                 warehouse.bar_gaps])
 def test_session_filter_reads_the_decoded_bar_time(spark, job):
     plan = formatted_plan(job(spark, data_dir("sf0.01")))
     assert plan.count("ReadSchema") == 1
