@@ -207,6 +207,38 @@ def test_compaction_leaves_untouched_days_as_they_are(spark, scratch):
     assert {r.k: r.v for r in table.read(spark).collect()} == expected
 
 
+def test_a_backlog_is_folded_as_batch_by_batch(spark, scratch):
+    changes = [(0, 1, 1, 10), (0, 2, 1, 20), (0, 3, 2, 30), (1, 3, 2, 31), (1, 4, 3, 40), (3, 1, 1, 11), (3, 5, 3, 50)]
+    df = spark.createDataFrame([(b, k, v, b, dt.date(2024, 1, day)) for b, k, day, v in changes],
+                               "batch_id int, k long, v long, seq long, day date")
+    single, backlog = (KeyedTable(f"{scratch}/{name}", ["k"], ["v"], ["seq"], partition_by=["day"]) for name in ("one", "all"))
+    replaced = {}
+    for number in (0, 1, 3):
+        single.write_batch(df.where(F.col("batch_id") == number), number)
+        replaced[number] = single.files_due(spark)
+        single.compact(spark)
+    jobs = []
+    written = KeyedTable._write_numbered
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "_write_numbered", lambda self, *args: jobs.append(args[2]) or written(self, *args))
+        backlog.write_batches(df)
+        assert backlog.compact_each(spark) == replaced
+        assert jobs == ["batch_id", "upto"]
+
+    def snapshots(table):
+        return sorted((r.upto, r.day, r.k, r.v, r.seq) for r in spark.read.parquet(table.snapshot_path).collect())
+
+    assert snapshots(backlog) == snapshots(single)
+    assert sorted(backlog.read(spark).collect()) == sorted(single.read(spark).collect())
+    assert backlog.compact_each(spark) == {}
+    # A later batch is folded into the snapshot that is there.
+    for table in (single, backlog):
+        table.write_batch(df.where("batch_id = 1").withColumn("seq", F.lit(9)), 4)
+    due = single.files_due(spark)
+    assert single.compact(spark) == 4 and backlog.compact_each(spark) == {4: due}
+    assert snapshots(backlog) == snapshots(single)
+
+
 def test_the_last_bar_of_a_minute_fills_it(spark):
     day = dt.datetime(2024, 1, 15, 16, 57)
     bars = [(day, "A", 1.0), (day + dt.timedelta(seconds=15), "A", 2.0), (day + dt.timedelta(minutes=2), "A", 3.0)]
