@@ -183,6 +183,17 @@ def test_the_keyed_store_can_be_switched_off(spark, scratch):
         load.keyed_facts(spark)
 
 
+def test_only_rejects_keep_their_payload_in_staging(spark, scratch):
+    source = _landed(spark, scratch)
+    # A broken message made up for the test.
+    broken = [(0, 5, dt.datetime(2024, 1, 15, 10, 30), "stock_data", None, b"{broken")]
+    spark.createDataFrame(broken, FEED_RECORD_SCHEMA).write.mode("append").parquet(source.path)
+    load = streams.run_warehouse_load(spark, source, os.path.join(scratch, "load"), keyed_store=False)
+    staged = spark.read.parquet(load.layout.staged).where("value IS NOT NULL")
+    assert [(r.reason, bytes(r.value)) for r in staged.collect()] == [("corrupt", b"{broken")]
+    assert [r.raw for r in load.quarantine(spark).collect()] == ["{broken"]
+
+
 def test_compaction_keeps_the_keyed_rows(spark, scratch):
     source = _landed(spark, scratch)
     load = streams.run_warehouse_load(spark, source, os.path.join(scratch, "load"))
